@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import days_between
 
-_ONE = F.lit(1)
+
+def _one() -> Column:
+    return F.lit(1)
 
 
 def count_rows(name: str = "rows") -> Column:
-    return F.count(_ONE).alias(name)
+    return F.count(_one()).alias(name)
 
 
 def sum_bigint(col: str, name: str) -> Column:
@@ -108,9 +110,9 @@ def row_reconciliation(labelled: DataFrame, kept_rank: str = "__rank") -> DataFr
     stored = ~rejected & (F.col(kept_rank) == 1)
     return labelled.groupBy("snapshot_date").agg(
         count_rows("raw_rows"),
-        F.count(F.when(rejected, _ONE)).alias("quarantined_rows"),
-        F.count(F.when(~rejected & (F.col(kept_rank) > 1), _ONE)).alias("duplicate_rows"),
-        F.count(F.when(stored, _ONE)).alias("stored_rows"),
+        F.count(F.when(rejected, _one())).alias("quarantined_rows"),
+        F.count(F.when(~rejected & (F.col(kept_rank) > 1), _one())).alias("duplicate_rows"),
+        F.count(F.when(stored, _one())).alias("stored_rows"),
         F.count_distinct(F.when(stored, F.col("play_id"))).alias("distinct_play_ids"),
     )
 
@@ -128,7 +130,7 @@ def quarantine_counts(labelled: DataFrame, feed: str) -> DataFrame:
 def quarantine_rate(labelled: DataFrame, feed: str) -> DataFrame:
     return (
         labelled.groupBy("snapshot_date")
-        .agg(count_rows("raw_rows"), F.count(F.when(F.col("reject_reason") != "", _ONE)).alias("rejected_rows"))
+        .agg(count_rows("raw_rows"), F.count(F.when(F.col("reject_reason") != "", _one())).alias("rejected_rows"))
         .select(
             F.lit(feed).alias("feed"), "snapshot_date", "raw_rows", "rejected_rows",
             (F.col("rejected_rows") / F.col("raw_rows")).cast("double").alias("rejected_share"),
