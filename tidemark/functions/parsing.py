@@ -36,11 +36,21 @@ MICROS_PER_MINUTE = 60_000_000
 
 def timestamp_parts(text: Column) -> Column:
     """The pattern's eight groups as an array of text ('' where a group is
-    absent), or null when ``text`` does not match. One regex match per value."""
+    absent), or null when ``text`` does not match.
+
+    The common exact shape ``yyyy-MM-ddTHH:mm:ss`` is recognised without a
+    regular expression (its separators must sit where the digits are not) and
+    cut with ``substring``; any other text takes one regex match.
+    """
+    canonical = (F.length(text) == 19) & (F.translate(text, "0123456789", "") == "--T::")
+    fast = F.array(
+        *[F.substring(text, pos, n) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))],
+        F.lit(""), F.lit(""),
+    )
     rewritten = F.regexp_replace(text, TIMESTAMP_PATTERN, _PARTS_TEMPLATE)
     # Text that does not match comes back unchanged; a match always changes it
     # (the date's dashes are gone).
-    return F.when(rewritten != text, F.split(rewritten, ";"))
+    return F.when(canonical, fast).when(rewritten != text, F.split(rewritten, ";"))
 
 
 def timestamp_from_parts(parts: Column) -> Column:
@@ -100,8 +110,10 @@ def parse_bigint(text: Column) -> Column:
     Decimals, exponents, NaN, words, empty text and values outside the 64-bit
     range give null.
     """
+    # Plain digits that cannot overflow need no regular expression.
+    plain = F.length(text).between(1, 18) & (F.translate(text, "0123456789", "") == "")
     digits = F.regexp_extract(text, INTEGER_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.when(plain, text.cast("bigint")).when(digits != "", digits.try_cast("bigint"))
 
 
 def utc_date(ts: Column) -> Column:

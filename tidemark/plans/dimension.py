@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.dedup import dedup_dimension
@@ -52,7 +53,11 @@ def valid_versions(raw: DataFrame, latest: bool = False) -> DataFrame:
 
 def plan_merge(raw: DataFrame, stored: DataFrame, ctx: RunContext) -> DimensionPlan:
     """Build (without running) the merged history and the quarantine for ``raw``."""
-    labelled = validate(raw, USERS)
+    return plan_labelled(validate(raw, USERS), stored, ctx)
+
+
+def plan_labelled(labelled: DataFrame, stored: DataFrame, ctx: RunContext) -> DimensionPlan:
+    """As :func:`plan_merge`, from rows already typed and labelled."""
     deduped = dedup_dimension(version_timestamp(split_valid(labelled)))
     history = scd2_merge(stored, incoming_versions(deduped, ctx.ingest_time))
     quarantine = quarantine_rows(split_quarantine(labelled), USERS, ctx.ingest_time)
@@ -92,12 +97,16 @@ def refine(
     use_utc(spark)
     ctx = ctx or RunContext()
     dates = snapshot_dates(raw) if dates is None else sorted({str(d) for d in dates})
-    plan = plan_merge(snapshots_scan(raw, dates), read_history(spark, store), ctx)
-    sinks.replace_table(plan.history, history_path(store), USERS_HISTORY, ctx.run_id)
-    with_corrupt = CORRUPT_RECORD in raw.columns
-    overwrite_snapshots(
-        plan.quarantine, store.quarantine(TABLE), dates, quarantine_schema(USERS, with_corrupt)
-    )
+    labelled = validate(snapshots_scan(raw, dates), USERS).persist(StorageLevel.DISK_ONLY)
+    try:
+        plan = plan_labelled(labelled, read_history(spark, store), ctx)
+        sinks.replace_table(plan.history, history_path(store), USERS_HISTORY, ctx.run_id)
+        with_corrupt = CORRUPT_RECORD in raw.columns
+        overwrite_snapshots(
+            plan.quarantine, store.quarantine(TABLE), dates, quarantine_schema(USERS, with_corrupt)
+        )
+    finally:
+        labelled.unpersist()
     return read_table(spark, history_path(store), USERS_HISTORY)
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,11 @@ def plan_refine(raw: DataFrame, ctx: RunContext, per_snapshot: bool = True) -> E
     Validation runs before de-duplication, so an invalid copy never displaces a
     valid one; rejected rows are never de-duplicated.
     """
-    labelled = validate(raw, PLAYS)
+    return plan_labelled(validate(raw, PLAYS), ctx, per_snapshot)
+
+
+def plan_labelled(labelled: DataFrame, ctx: RunContext, per_snapshot: bool = True) -> EventPlan:
+    """As :func:`plan_refine`, from rows already typed and labelled."""
     silver = conform_events(dedup_events(split_valid(labelled), per_snapshot), ctx.ingest_time)
     quarantine = quarantine_rows(split_quarantine(labelled), PLAYS, ctx.ingest_time)
     return EventPlan(silver, quarantine)
@@ -77,12 +82,16 @@ def refine(
     use_utc(spark)
     ctx = ctx or RunContext()
     dates = snapshot_dates(raw) if dates is None else sorted({str(d) for d in dates})
-    plan = plan_refine(snapshots_scan(raw, dates), ctx)
-    overwrite_snapshots(plan.silver, store.silver(TABLE), dates, PLAYS_SILVER)
-    with_corrupt = CORRUPT_RECORD in raw.columns
-    overwrite_snapshots(
-        plan.quarantine, store.quarantine(TABLE), dates, quarantine_schema(PLAYS, with_corrupt)
-    )
+    labelled = validate(snapshots_scan(raw, dates), PLAYS).persist(StorageLevel.DISK_ONLY)
+    try:
+        plan = plan_labelled(labelled, ctx)
+        overwrite_snapshots(plan.silver, store.silver(TABLE), dates, PLAYS_SILVER)
+        with_corrupt = CORRUPT_RECORD in raw.columns
+        overwrite_snapshots(
+            plan.quarantine, store.quarantine(TABLE), dates, quarantine_schema(PLAYS, with_corrupt)
+        )
+    finally:
+        labelled.unpersist()
     return read_silver(spark, store)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import enrich, history, reports
-from tidemark.operators.dedup import dedup_events, event_order, keep_first, rank_within
+from tidemark.operators.dedup import dedup_events, event_order, rank_within
 from tidemark.operators.quality import (
     cast_columns,
     conform_events,
@@ -30,15 +30,8 @@ from tidemark.plans.store import Store
 from tidemark.session import UTC, RunContext, use_utc, work_folder
 from tidemark.sources import sinks
 from tidemark.sources.json_lines import is_blank, is_json_object, parse_lines, top_level_keys
-from tidemark.sources.tables import read_or_empty, read_partitioned, read_table, snapshot_scan
-from tidemark.spec import (
-    PLAYS,
-    PLAYS_SILVER,
-    USERS,
-    USERS_HISTORY,
-    drop_table_schema,
-    landed_schema,
-)
+from tidemark.sources.tables import read_or_empty, read_table, snapshot_scan, spread
+from tidemark.spec import PLAYS, USERS, USERS_HISTORY, drop_table_schema
 
 LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -58,12 +51,12 @@ FEEDS = {PLAYS.name: "plays", USERS.name: "users"}
 
 def play_drops(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, f"{tables}/play_drops.parquet", drop_table_schema(PLAYS))
+    return spread(read_table(spark, f"{tables}/play_drops.parquet", drop_table_schema(PLAYS)))
 
 
 def user_drops(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, f"{tables}/user_drops.parquet", drop_table_schema(USERS))
+    return spread(read_table(spark, f"{tables}/user_drops.parquet", drop_table_schema(USERS)))
 
 
 def stored_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,7 +66,7 @@ def stored_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def lines(spark: SparkSession, tables: str, feed: str | None = None) -> DataFrame:
     use_utc(spark)
-    df = read_table(spark, f"{tables}/drop_lines.parquet", LINES_SCHEMA)
+    df = spread(read_table(spark, f"{tables}/drop_lines.parquet", LINES_SCHEMA))
     return df if feed is None else df.where(F.col("feed") == feed)
 
 
@@ -512,9 +505,9 @@ def scd2_integrity_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def plays_with_user_version(spark: SparkSession, tables: str) -> DataFrame:
-    plays = refined_plays(spark, tables)
-    hot = enrich.hot_keys(plays, "user_id")
-    return enrich.attach_versions(plays, merged_history(spark, tables), hot)
+    # Hot listeners are estimated on the raw feed: same skew, no parsing needed.
+    hot = enrich.hot_keys(play_drops(spark, tables), "user_id")
+    return enrich.attach_versions(refined_plays(spark, tables), merged_history(spark, tables), hot)
 
 
 def daily_plays_by_country(spark: SparkSession, tables: str) -> DataFrame:
@@ -545,7 +538,3 @@ def silver_schema_check(spark: SparkSession, tables: str) -> DataFrame:
     ]
     schema = "table_name string, position int, column_name string, data_type string"
     return spark.createDataFrame(rows, schema)
-
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-_unused = (keep_first, landed_schema, read_partitioned, PLAYS_SILVER)

@@ -45,6 +45,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[F.col(f.name) for f in schema])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the cluster has cores.
+
+    A small table stored as one large row group is scanned by one task, which
+    would then parse every row alone. Such an input is redistributed round-robin
+    before any work; an input that already has enough splits (any large table)
+    is returned unchanged, so no shuffle is added at scale. Filters on the
+    result still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written partitioned by ``snapshot_date`` with its declared schema."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema])
