@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import parse_bigint, utc_date, with_timestamps
+from tidemark.functions.parsing import parse_bigint, timestamp_from_parts, timestamp_parts, utc_date
 from tidemark.spec import PARSED_SUFFIX, PLAYS, PLAYS_SILVER, TableSpec
 
 REASON = "reject_reason"
@@ -20,8 +20,18 @@ REASON_SEPARATOR = ", "
 
 def cast_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``<field>_c`` typed values next to the raw text, null where unparseable."""
-    typed = with_timestamps(df, {f + PARSED_SUFFIX: f for f in spec.timestamps})
-    return typed.withColumns({f + PARSED_SUFFIX: parse_bigint(F.col(f)) for f in spec.integers})
+    return _typed(df, spec)
+
+
+def _typed(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Two projections: each timestamp's text is matched once into parts, then
+    typed values are built from the parts. Spark keeps the projections apart
+    because every part is used several times, so no text is matched twice."""
+    parts = {f"__parts_{f}": timestamp_parts(F.col(f)) for f in spec.timestamps}
+    with_parts = df.select("*", *[c.alias(n) for n, c in parts.items()])
+    typed = [timestamp_from_parts(F.col(f"__parts_{f}")).alias(f + PARSED_SUFFIX) for f in spec.timestamps]
+    typed += [parse_bigint(F.col(f)).alias(f + PARSED_SUFFIX) for f in spec.integers]
+    return with_parts.select(*[F.col(c) for c in df.columns], *typed)
 
 
 def reject_reason(spec: TableSpec) -> Column:
@@ -33,8 +43,8 @@ def reject_reason(spec: TableSpec) -> Column:
     return F.concat_ws(REASON_SEPARATOR, *labels)
 
 
-def materialize_columns(df: DataFrame) -> DataFrame:
-    """Compute ``df``'s columns once before any filter on them.
+def materialize_columns(df: DataFrame, extra: list[Column] = ()) -> DataFrame:
+    """Compute ``df``'s columns (plus ``extra``) once before any filter on them.
 
     Catalyst pushes a filter below the projection that computes the columns it
     tests, substituting their expressions; for a filter on the reject reason
@@ -42,12 +52,12 @@ def materialize_columns(df: DataFrame) -> DataFrame:
     Rows re-emitted through a one-element ``inline`` generator cannot have a
     filter on them pushed further down, so parsing happens exactly once.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns], *extra))))
 
 
 def validate(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Type the raw fields and label each row with the rules it breaks."""
-    return materialize_columns(cast_columns(df, spec).withColumn(REASON, reject_reason(spec)))
+    return materialize_columns(cast_columns(df, spec), [reject_reason(spec).alias(REASON)])
 
 
 def split_valid(labelled: DataFrame) -> DataFrame:

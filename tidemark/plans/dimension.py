@@ -30,7 +30,7 @@ from tidemark.plans.events import snapshot_dates
 from tidemark.plans.landing import LineSource, land
 from tidemark.plans.store import Store
 from tidemark.session import RunContext, use_utc
-from tidemark.sources import sinks
+from tidemark.sources import fs, sinks
 from tidemark.sources.sinks import overwrite_snapshots, recover_table
 from tidemark.sources.tables import read_or_empty, read_partitioned, read_table, snapshots_scan
 from tidemark.spec import CORRUPT_RECORD, USERS, USERS_HISTORY, quarantine_schema
@@ -72,6 +72,9 @@ def read_history(spark: SparkSession, store: Store) -> DataFrame:
     """The live history, first restoring a set-aside copy if a run stopped mid-swap."""
     path = history_path(store)
     recover_table(spark, path)
+    if fs.exists(spark, path):
+        # Written by this library in declared order and types.
+        return spark.read.schema(USERS_HISTORY).parquet(path)
     return read_or_empty(spark, path, USERS_HISTORY)
 
 
@@ -107,7 +110,7 @@ def refine(
         )
     finally:
         labelled.unpersist()
-    return read_table(spark, history_path(store), USERS_HISTORY)
+    return read_history(spark, store)
 
 
 def backfill(
@@ -122,7 +125,7 @@ def backfill(
     dates = snapshot_dates(raw) if dates is None else sorted({str(d) for d in dates})
     for d in sorted(dates, reverse=descending):
         refine(spark, raw, store, [d], RunContext())
-    return read_table(spark, history_path(store), USERS_HISTORY)
+    return read_history(spark, store)
 
 
 def read_quarantine(spark: SparkSession, store: Store, with_corrupt: bool = False) -> DataFrame:

@@ -35,10 +35,10 @@ def overwrite_snapshots(
 
     One distributed write with dynamic partition overwrite replaces every
     snapshot that has rows. A dynamic overwrite with no rows for a snapshot
-    would leave its old files in place, so the snapshots that came out empty
-    (learnt from the write's own metrics, without another pass) are then
-    overwritten with an empty file of the declared schema. Returns the number
-    of rows written.
+    would leave its old files in place, so each snapshot that came out empty
+    (learnt from the write's own metrics, without another pass) and still has
+    a partition from an earlier run is overwritten with an empty file of the
+    declared schema. Returns the number of rows written.
     """
     spark = df.sparkSession
     dates = sorted({_as_date(d) for d in dates})
@@ -55,12 +55,13 @@ def overwrite_snapshots(
     written = set(metrics.get("dates") or [])
     empty_schema = T.StructType([f for f in schema if f.name != PARTITION])
     for d in dates:
-        if d not in written:
+        folder = f"{path.rstrip('/')}/{PARTITION}={d.isoformat()}"
+        if d not in written and fs.exists(spark, folder):
             (
                 spark.createDataFrame([], empty_schema)
                 .coalesce(1)
                 .write.mode("overwrite")
-                .parquet(f"{path.rstrip('/')}/{PARTITION}={d.isoformat()}")
+                .parquet(folder)
             )
     return int(metrics.get("rows") or 0)
 
