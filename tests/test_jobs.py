@@ -40,6 +40,7 @@ JOBS = {
     "plan_transitions": jobs.plan_transitions,
     "vanished_users": jobs.vanished_users,
     "dimension_change_log": jobs.dimension_change_log,
+    "dimension_arrival_lag": jobs.dimension_arrival_lag,
     "plays_with_user_version": jobs.plays_with_user_version,
     "daily_plays_by_country": jobs.daily_plays_by_country,
     "daily_plays_by_plan_tier": jobs.daily_plays_by_plan_tier,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.parsing import utc_date
 from tidemark.operators import enrich, history, reports
 from tidemark.operators.dedup import dedup_events, event_order, rank_within
 from tidemark.operators.quality import (
@@ -479,6 +480,23 @@ def dimension_change_log(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def dimension_arrival_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How many days user changes take to reach an extract.
+
+    For each version new to the stored history, the first extract carrying it
+    is its arrival; ``days_late`` counts days from the UTC date of its
+    ``valid_from`` to that extract. One row per (snapshot_date, days_late).
+    """
+    incoming = dimension.valid_versions(user_drops(spark, tables))
+    stored = stored_history(spark, tables).select("user_id", "valid_from")
+    first_seen = (
+        incoming.groupBy("user_id", "valid_from").agg(F.min("snapshot_date").alias("snapshot_date"))
+        .join(stored, ["user_id", "valid_from"], "left_anti")
+    )
+    lag = F.datediff(F.col("snapshot_date"), utc_date(F.col("valid_from"))).cast("int")
+    return first_seen.groupBy("snapshot_date", lag.alias("days_late")).agg(F.count(F.lit(1)).alias("versions"))
+
+
 def vanished_users(spark: SparkSession, tables: str) -> DataFrame:
     raw = user_drops(spark, tables)
     valid = split_valid(validate(raw, USERS))
@@ -529,11 +547,19 @@ def orphan_plays(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_schema_check(spark: SparkSession, tables: str) -> DataFrame:
-    plays = refine_events(spark, tables)
-    users = refine_dimension(spark, tables)
+    """Store both Silver tables, read them back from their files (schema taken
+    from the files, not imposed), and list each column's position and type."""
+    plays_store = Store(work_folder(spark, "schema-plays"))
+    events.refine(spark, play_drops(spark, tables), plays_store)
+    users_store = _seeded_store(spark, tables, "schema-users")
+    dimension.refine(spark, user_drops(spark, tables), users_store)
+    stored = (
+        ("plays", spark.read.parquet(plays_store.silver(PLAYS.name))),
+        ("users", spark.read.parquet(dimension.history_path(users_store))),
+    )
     rows = [
         (name, i + 1, f.name, f.dataType.simpleString())
-        for name, df in (("plays", plays), ("users", users))
+        for name, df in stored
         for i, f in enumerate(df.schema)
     ]
     schema = "table_name string, position int, column_name string, data_type string"

@@ -319,6 +319,14 @@ LEFT JOIN (SELECT first_seen AS snapshot_date, count(*) AS n FROM (
            GROUP BY 1) u USING (snapshot_date)
 """
 
+DIMENSION_ARRIVAL_LAG_SQL = _USERS_CTE + """
+SELECT first_seen AS snapshot_date, CAST(first_seen - CAST(valid_from AS DATE) AS INTEGER) AS days_late,
+       count(*) AS versions
+FROM (SELECT user_id, valid_from, min(snapshot_date) AS first_seen FROM ukept GROUP BY 1, 2) k
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.user_id = k.user_id AND s.valid_from = k.valid_from)
+GROUP BY 1, 2
+"""
+
 _PLAYS_AND_USERS = _PLAYS_CTE.rstrip() + "," + _USERS_CTE.strip()[len("WITH"):] + """
 , enriched AS (
   SELECT s.play_id, s.snapshot_date, s.user_id, s.event_date, s.ms_played,
@@ -396,6 +404,7 @@ ORACLE_SQL: dict[str, str] = {
     "plan_transitions": PLAN_TRANSITIONS_SQL,
     "vanished_users": VANISHED_USERS_SQL,
     "dimension_change_log": DIMENSION_CHANGE_LOG_SQL,
+    "dimension_arrival_lag": DIMENSION_ARRIVAL_LAG_SQL,
     "plays_with_user_version": PLAYS_WITH_USER_VERSION_SQL,
     "daily_plays_by_country": DAILY_PLAYS_BY_COUNTRY_SQL,
     "daily_plays_by_plan_tier": DAILY_PLAYS_BY_PLAN_TIER_SQL,
