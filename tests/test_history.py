@@ -126,3 +126,14 @@ def test_merge_plan_has_one_exchange(spark):
     merged = scd2_merge(empty(spark), extract(spark, [u()]))
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_chunked_timelines_give_the_same_history(spark):
+    # A made-up user with many versions, merged as a hot key and as a plain one.
+    many = [u(tier=f"t{i % 3}", at=T0.replace(day=1 + i % 28, hour=i % 24), snap=D1) for i in range(200)]
+    many += [u(uid="u2"), u(uid="u2", tier="premium", at=T1, snap=D2)]
+    incoming = extract(spark, many)
+    plain = sorted(tuple(r) for r in scd2_merge(empty(spark), incoming).collect())
+    chunked = sorted(tuple(r) for r in scd2_merge(empty(spark), incoming, hot=["u1", "u9"]).collect())
+    assert plain == chunked
+    assert sum(r[6] for r in chunked if r[0] == "u1") == 1

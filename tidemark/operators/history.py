@@ -55,33 +55,90 @@ def _copy_precedence() -> list[Column]:
     ]
 
 
-def dedup_versions(unioned: DataFrame) -> DataFrame:
+CHUNK = "__chunk"
+
+
+def timeline_chunks(versions: DataFrame, hot: list[str] | None, pieces: int = 32) -> Column:
+    """A chunk number that splits each hot user's timeline into ``pieces``
+    ranges of ``valid_from`` of roughly equal size; 0 for every other user.
+
+    Chunk bounds are approximate quantiles of the hot users' version times,
+    computed in one grouped aggregate; what reaches the driver is bounded by
+    ``len(hot) * pieces`` values. Rows with one ``valid_from`` always share a
+    chunk, so de-duplication by ``(user_id, valid_from)`` stays exact.
+    """
+    if not hot:
+        return F.lit(0)
+    micros = F.unix_micros(F.col("valid_from"))
+    probs = [i / pieces for i in range(1, pieces)]
+    bounds = (
+        versions.where(F.col(KEY).isin(hot) & F.col("valid_from").isNotNull())
+        .groupBy(KEY)
+        .agg(F.percentile_approx(micros, probs, 1000).alias("b"))
+        .collect()
+    )
+    if not bounds:
+        return F.lit(0)
+    table = F.create_map(*[x for r in bounds for x in (F.lit(r[KEY]), F.array(*[F.lit(int(b)) for b in sorted(set(r["b"]))]))])
+    user_bounds = F.element_at(table, F.col(KEY))
+    chunk = F.size(F.filter(user_bounds, lambda b: b <= micros))
+    return F.when(F.col(KEY).isin([r[KEY] for r in bounds]) & F.col("valid_from").isNotNull(), chunk).otherwise(F.lit(0))
+
+
+def _timeline(chunked: bool) -> list[str]:
+    return [KEY, CHUNK] if chunked else [KEY]
+
+
+def dedup_versions(unioned: DataFrame, hot: list[str] | None = None) -> DataFrame:
     """One row per ``(user_id, valid_from)``: the copy seen last wins whole."""
-    w = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc_nulls_first(), *_copy_precedence())
+    chunked = bool(hot)
+    df = unioned.withColumn(CHUNK, timeline_chunks(unioned, hot)) if chunked else unioned
+    w = Window.partitionBy(*_timeline(chunked)).orderBy(F.col("valid_from").asc_nulls_first(), *_copy_precedence())
     prev = F.lag("valid_from").over(w)
     first_of_version = (F.row_number().over(w) == 1) | ~prev.eqNullSafe(F.col("valid_from"))
-    return unioned.withColumn("__first", first_of_version).where("__first").select(*VERSION_COLUMNS)
+    kept = df.withColumn("__first", first_of_version).where("__first")
+    return kept.select(*VERSION_COLUMNS, *([CHUNK] if chunked else []))
 
 
-def close_intervals(versions: DataFrame) -> DataFrame:
-    """``valid_to`` = the user's next ``valid_from``; current when there is none."""
-    w = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc_nulls_first())
-    nxt = F.lead("valid_from").over(w)
-    return versions.withColumn("valid_to", nxt).withColumn("is_current", nxt.isNull()).select(
-        *[f.name for f in USERS_HISTORY]
-    )
+def close_intervals(versions: DataFrame, hot: list[str] | None = None) -> DataFrame:
+    """``valid_to`` = the user's next ``valid_from``; current when there is none.
 
-
-def scd2_merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    When ``hot`` users are given, ``versions`` carries their timeline chunks
+    (see :func:`timeline_chunks`): the next version is looked up within the
+    chunk, and a chunk's last version takes the first ``valid_from`` of the
+    user's next chunk from a small broadcast table (one row per hot user and
+    chunk).
+    """
+    chunked = bool(hot)
+    w = Window.partitionBy(*_timeline(chunked)).orderBy(F.col("valid_from").asc_nulls_first())
+    nxt = F.lead("valid_from").over(w)
+    out = versions.withColumn("valid_to", nxt)
+    if chunked:
+        firsts = (
+            versions.where(F.col(KEY).isin(hot))
+            .groupBy(KEY, CHUNK)
+            .agg(F.min("valid_from").alias("__first"))
+        )
+        after = firsts.withColumn(
+            "__next_first", F.lead("__first").over(Window.partitionBy(KEY).orderBy(CHUNK))
+        ).select(KEY, CHUNK, "__next_first")
+        out = out.join(F.broadcast(after), [KEY, CHUNK], "left").withColumn(
+            "valid_to", F.coalesce(F.col("valid_to"), F.col("__next_first"))
+        )
+    return out.withColumn("is_current", F.col("valid_to").isNull()).select(*[f.name for f in USERS_HISTORY])
+
+
+def scd2_merge(stored: DataFrame, incoming: DataFrame, hot: list[str] | None = None) -> DataFrame:
     """Fold incoming versions into a stored history.
 
     Any new ``valid_from`` opens a version, whatever changed; a re-sent version
     is absorbed, the copy from the latest snapshot winning; users missing from
     the extract keep their rows and stay current. Both windows partition by the
     user key, and the second's order is a prefix of the first's, so the plan
-    has one exchange and one sort.
+    has one exchange and one sort. Users named in ``hot`` have their timelines
+    split into chunks so that no single task holds a whole hot user.
     """
-    return close_intervals(dedup_versions(union_versions(stored, incoming)))
+    return close_intervals(dedup_versions(union_versions(stored, incoming), hot), hot)
 
 
 def tracked_history(history: DataFrame, tracked: tuple[str, ...] = TRACKED_ATTRIBUTES) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.dedup import dedup_dimension
+from tidemark.operators.enrich import hot_keys
 from tidemark.operators.history import incoming_versions, scd2_merge
 from tidemark.operators.quality import (
     quarantine_rows,
@@ -56,14 +57,29 @@ def plan_merge(raw: DataFrame, stored: DataFrame, ctx: RunContext) -> DimensionP
     return plan_labelled(validate(raw, USERS), stored, ctx)
 
 
-def plan_labelled(labelled: DataFrame, stored: DataFrame, ctx: RunContext) -> DimensionPlan:
-    """As :func:`plan_merge`, from rows already typed and labelled."""
+def plan_labelled(
+    labelled: DataFrame, stored: DataFrame, ctx: RunContext, hot: list[str] | None = None
+) -> DimensionPlan:
+    """As :func:`plan_merge`, from rows already typed and labelled. Users in
+    ``hot`` have their timelines split so no task holds a whole hot user."""
     deduped = dedup_dimension(version_timestamp(split_valid(labelled)))
-    history = scd2_merge(stored, incoming_versions(deduped, ctx.ingest_time))
+    history = scd2_merge(stored, incoming_versions(deduped, ctx.ingest_time), hot)
     quarantine = quarantine_rows(split_quarantine(labelled), USERS, ctx.ingest_time)
     return DimensionPlan(history, quarantine)
 
 
+# Below this stored size no user can hold enough versions to matter.
+SKEW_CHECK_BYTES = 1 << 30
+
+
+def hot_users(spark: SparkSession, store: Store, history: DataFrame) -> list[str]:
+    """Users holding a large share of the stored versions, from a sample; only
+    looked for when the stored history is large."""
+    if fs.total_bytes(spark, history_path(store)) < SKEW_CHECK_BYTES:
+        return []
+    return hot_keys(history, "user_id", sample_fraction=0.001, min_share=0.01)
+
+
 def history_path(store: Store) -> str:
     return store.silver(TABLE)
 
@@ -102,7 +118,8 @@ def refine(
     dates = snapshot_dates(raw) if dates is None else sorted({str(d) for d in dates})
     labelled = validate(snapshots_scan(raw, dates), USERS).persist(StorageLevel.DISK_ONLY)
     try:
-        plan = plan_labelled(labelled, read_history(spark, store), ctx)
+        stored = read_history(spark, store)
+        plan = plan_labelled(labelled, stored, ctx, hot_users(spark, store, stored))
         sinks.replace_table(plan.history, history_path(store), USERS_HISTORY, ctx.run_id)
         with_corrupt = CORRUPT_RECORD in raw.columns
         overwrite_snapshots(

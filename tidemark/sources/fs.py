@@ -23,6 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (0 if it does not exist); metadata only."""
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``; ``dst`` must not exist yet."""
     fs, s = _jvm_path(spark, src)
