@@ -15,7 +15,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -84,16 +84,18 @@ def refine_batch(batch: DataFrame, batch_id: int, store: Store) -> None:
     rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in raw_schema]).withColumn(
         "batch_id", F.lit(batch_id).cast("long")
     )
+    seen = Observation(f"batch-{batch_id}-{RunContext().run_id}")
     (
-        rows.write.mode("overwrite")
+        rows.observe(seen, F.collect_set("snapshot_date").alias("dates"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", "snapshot_date")
         .parquet(_raw_batches_path(store))
     )
-    stored = spark.read.parquet(_raw_batches_path(store))
-    touched = events.snapshot_dates(stored.where(F.col("batch_id") == batch_id))
+    touched = sorted(seen.get.get("dates") or [])
     if not touched:
         return
+    stored = spark.read.parquet(_raw_batches_path(store))
     ctx = RunContext()
     raw = snapshots_scan(stored.select(*[f.name for f in raw_schema]), touched)
     silver = events.refine(spark, raw, store, touched, ctx)
