@@ -19,6 +19,7 @@ LINES = [
     (13, '  {"play_id":"p13"}  '),
     (14, "123"),
     (15, '{"play_id":" padded "}'),
+    (16, '{"play_id":"p16","_corrupt_record":"x"}'),
 ]
 
 
@@ -44,6 +45,7 @@ def test_values_keep_text_or_compact_json(spark):
     assert rows[5].play_id == "café"
     assert rows[15].play_id == " padded "
     assert rows[13].play_id == "p13"
+    assert rows[16].play_id == "p16" and rows[16]._corrupt_record is None
 
 
 def test_names_match_exactly(spark):

@@ -58,7 +58,3 @@ class RunContext:
 
     ingest_time: dt.datetime = field(default_factory=lambda: dt.datetime.now(UTC))
     run_id: str = field(default_factory=new_run_id)
-
-    @staticmethod
-    def at(ingest_time: dt.datetime | None) -> "RunContext":
-        return RunContext(ingest_time=ingest_time) if ingest_time else RunContext()

@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from tidemark.spec import CORRUPT_RECORD
 
 BLANK_LINE = r"^\s*$"
+# The parser's own marker of an unreadable line; a name no drop field can take.
+_UNREADABLE = "__unreadable_line"
 # The date folder a drop file sits in: <root>/<yyyy-MM-dd>/<file>.
 DATE_FOLDER = r"/(\d{4}-\d{2}-\d{2})/[^/]*$"
 
@@ -50,17 +52,17 @@ def is_blank(line: Column) -> Column:
 def _parse(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     schema = T.StructType(
         [T.StructField(f, T.StringType(), True) for f in fields]
-        + [T.StructField(CORRUPT_RECORD, T.StringType(), True)]
+        + [T.StructField(_UNREADABLE, T.StringType(), True)]
     )
     parsed = F.from_json(
-        line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+        line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE}
     )
     # from_json stops after the first complete value; trailing text after the
     # object still makes the line unreadable.
     stripped = F.regexp_replace(line, r"^\s+|\s+$", "")
     is_object = (
         parsed.isNotNull()
-        & parsed[CORRUPT_RECORD].isNull()
+        & parsed[_UNREADABLE].isNull()
         & stripped.startswith("{")
         & stripped.endswith("}")
     )

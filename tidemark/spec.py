@@ -35,14 +35,6 @@ class TableSpec:
     # Tie-breaking columns after the leading order column(s), all ascending, nulls last.
     tie_breakers: tuple[str, ...] = field(default_factory=tuple)
 
-    @property
-    def parsed_columns(self) -> tuple[str, ...]:
-        return tuple(f + PARSED_SUFFIX for f in self.timestamps + self.integers)
-
-    def raw_schema(self) -> T.StructType:
-        """All-text schema of a drop: declared fields only, every one nullable text."""
-        return T.StructType([T.StructField(f, T.StringType(), True) for f in self.fields])
-
 
 # The play event feed: append-only, one drop of new records per day.
 PLAYS = TableSpec(
@@ -87,8 +79,6 @@ USERS = TableSpec(
 # Attributes whose change opens a version in the tracked history view.
 TRACKED_ATTRIBUTES = ("country", "plan_tier")
 
-# Columns of a drop as it is stored after landing, besides the declared fields.
-PROVENANCE = ("ingested_at", "source_file", "snapshot_date")
 CORRUPT_RECORD = "_corrupt_record"
 
 
