@@ -30,11 +30,6 @@ def keep_first(df: DataFrame, group: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Number the rows of each group in ``order`` (1 is the survivor)."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-
-
 def event_order(scope: Sequence[str] = ()) -> list[Column]:
     """Survivor order of plays: earliest record time, smallest duration, then
     ``scope`` columns and the raw payload, all ascending with nulls last."""
@@ -45,6 +40,14 @@ def event_order(scope: Sequence[str] = ()) -> list[Column]:
     )
 
 
+def event_order_key(scope: Sequence[str] = ()) -> Column:
+    """The survivor order of :func:`event_order` as one sortable struct, for
+    ``min_by`` in an aggregate: each step is preceded by its null flag, so
+    nulls sort last at every step."""
+    cols = ["created_at_c", "ms_played_c", *scope, *PLAYS.tie_breakers]
+    return F.struct(*[x for c in cols for x in (F.col(c).isNull(), F.col(c))])
+
+
 def dedup_events(valid: DataFrame, per_snapshot: bool = True) -> DataFrame:
     """One valid play per ``play_id`` within each snapshot (or across all of them).
 

@@ -101,19 +101,29 @@ def top_content_daily(silver: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def row_reconciliation(labelled: DataFrame, kept_rank: str = "__rank") -> DataFrame:
+def row_reconciliation(labelled: DataFrame, stored: DataFrame) -> DataFrame:
     """Per snapshot: raw, quarantined, duplicate and stored rows.
 
-    ``labelled`` carries ``reject_reason`` and, for valid rows, the de-dup rank.
+    ``labelled`` carries every raw row with its reason, ``stored`` the kept
+    rows. Both sides are aggregated per snapshot (one row per snapshot each)
+    before they meet; duplicates are the valid rows that were not kept.
     """
     rejected = F.col("reject_reason") != ""
-    stored = ~rejected & (F.col(kept_rank) == 1)
-    return labelled.groupBy("snapshot_date").agg(
+    raw = labelled.groupBy("snapshot_date").agg(
         count_rows("raw_rows"),
         F.count(F.when(rejected, _one())).alias("quarantined_rows"),
-        F.count(F.when(~rejected & (F.col(kept_rank) > 1), _one())).alias("duplicate_rows"),
-        F.count(F.when(stored, _one())).alias("stored_rows"),
-        F.count_distinct(F.when(stored, F.col("play_id"))).alias("distinct_play_ids"),
+        F.count(F.when(~rejected, _one())).alias("valid_rows"),
+    )
+    kept = stored.groupBy("snapshot_date").agg(
+        count_rows("stored_rows"), F.count_distinct("play_id").alias("distinct_play_ids")
+    )
+    return raw.join(kept, "snapshot_date", "left").select(
+        "snapshot_date",
+        "raw_rows",
+        "quarantined_rows",
+        (F.col("valid_rows") - F.coalesce("stored_rows", F.lit(0))).alias("duplicate_rows"),
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+        F.coalesce("distinct_play_ids", F.lit(0)).alias("distinct_play_ids"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.parsing import utc_date
 from tidemark.operators import enrich, history, reports
-from tidemark.operators.dedup import dedup_events, event_order, rank_within
+from tidemark.operators.dedup import dedup_events, event_order_key
 from tidemark.operators.quality import (
     cast_columns,
     conform_events,
@@ -147,19 +147,28 @@ def dedup_events_global(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dedup_loser_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Play ids sent more than once validly within one snapshot, with the survivor.
+
+    One grouped aggregate, combined map-side, so a group with a huge number of
+    copies never lands whole on one task; the survivor is the copy with the
+    smallest de-duplication order key.
+    """
     valid = split_valid(labelled_plays(spark, tables))
-    ranked = rank_within(valid, ["snapshot_date", "play_id"], event_order(), "__rank")
     raw_row = F.struct(*PLAYS.fields, "source_file")
-    first = F.col("__rank") == 1
+    kept = F.min_by(F.struct("created_at_c", "ms_played_c"), event_order_key())
     return (
-        ranked.groupBy("snapshot_date", "play_id")
+        valid.groupBy("snapshot_date", "play_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(raw_row).alias("distinct_copies"),
-            F.max(F.when(first, F.col("created_at_c"))).alias("kept_created_at"),
-            F.max(F.when(first, F.col("ms_played_c"))).alias("kept_ms_played"),
+            kept.alias("kept"),
         )
         .where(F.col("copies") >= 2)
+        .select(
+            "snapshot_date", "play_id", "copies", "distinct_copies",
+            F.col("kept.created_at_c").alias("kept_created_at"),
+            F.col("kept.ms_played_c").alias("kept_ms_played"),
+        )
     )
 
 
@@ -239,14 +248,7 @@ def resent_events(spark: SparkSession, tables: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     labelled = labelled_plays(spark, tables)
-    valid_flag = F.col("reject_reason") == ""
-    ranked = rank_within(
-        labelled.withColumn("__valid", valid_flag),
-        ["snapshot_date", "play_id", "__valid"],
-        event_order(),
-        "__rank",
-    )
-    return reports.row_reconciliation(ranked)
+    return reports.row_reconciliation(labelled, dedup_events(split_valid(labelled)))
 
 
 def approx_daily_listeners(spark: SparkSession, tables: str) -> DataFrame:
