@@ -101,29 +101,29 @@ def top_content_daily(silver: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def row_reconciliation(labelled: DataFrame, stored: DataFrame) -> DataFrame:
+def row_reconciliation(labelled: DataFrame) -> DataFrame:
     """Per snapshot: raw, quarantined, duplicate and stored rows.
 
-    ``labelled`` carries every raw row with its reason, ``stored`` the kept
-    rows. Both sides are aggregated per snapshot (one row per snapshot each)
-    before they meet; duplicates are the valid rows that were not kept.
+    ``labelled`` carries every raw row with its reason. De-duplication keeps
+    exactly one row of each valid ``(snapshot_date, play_id)`` group, so the
+    stored rows of a snapshot are its distinct valid play ids and the
+    duplicates are the remaining valid rows: one aggregate pass, combined
+    map-side.
     """
     rejected = F.col("reject_reason") != ""
-    raw = labelled.groupBy("snapshot_date").agg(
+    counts = labelled.groupBy("snapshot_date").agg(
         count_rows("raw_rows"),
         F.count(F.when(rejected, _one())).alias("quarantined_rows"),
         F.count(F.when(~rejected, _one())).alias("valid_rows"),
+        F.count_distinct(F.when(~rejected, F.col("play_id"))).alias("stored_rows"),
     )
-    kept = stored.groupBy("snapshot_date").agg(
-        count_rows("stored_rows"), F.count_distinct("play_id").alias("distinct_play_ids")
-    )
-    return raw.join(kept, "snapshot_date", "left").select(
+    return counts.select(
         "snapshot_date",
         "raw_rows",
         "quarantined_rows",
-        (F.col("valid_rows") - F.coalesce("stored_rows", F.lit(0))).alias("duplicate_rows"),
-        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
-        F.coalesce("distinct_play_ids", F.lit(0)).alias("distinct_play_ids"),
+        (F.col("valid_rows") - F.col("stored_rows")).alias("duplicate_rows"),
+        "stored_rows",
+        F.col("stored_rows").alias("distinct_play_ids"),
     )
 
 

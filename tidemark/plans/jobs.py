@@ -247,8 +247,7 @@ def resent_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def row_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    labelled = labelled_plays(spark, tables)
-    return reports.row_reconciliation(labelled, dedup_events(split_valid(labelled)))
+    return reports.row_reconciliation(labelled_plays(spark, tables))
 
 
 def approx_daily_listeners(spark: SparkSession, tables: str) -> DataFrame:
