@@ -137,3 +137,19 @@ def test_chunked_timelines_give_the_same_history(spark):
     chunked = sorted(tuple(r) for r in scd2_merge(empty(spark), incoming, hot=["u1", "u9"]).collect())
     assert plain == chunked
     assert sum(r[6] for r in chunked if r[0] == "u1") == 1
+
+
+def test_chunked_views_equal_plain_views(spark):
+    # A made-up user with many versions; the views must not depend on chunking.
+    many = [u(tier=f"t{i % 3}", country="PL" if i % 5 else "DE", at=T0.replace(day=1 + i % 28, hour=i % 24), snap=D1)
+            for i in range(200)]
+    many += [u(uid="u2"), u(uid="u2", tier="premium", at=T1, snap=D2)]
+    hist = spark.createDataFrame(scd2_merge(empty(spark), extract(spark, many)).collect(), USERS_HISTORY)
+    hot = ["u1"]
+    for view in (tracked_history, tier_transitions, integrity_problems):
+        plain = sorted(tuple(r) for r in view(hist).collect())
+        chunked = sorted(tuple(r) for r in view(hist, hot=hot).collect())
+        assert plain == chunked, view.__name__
+    broken = hist.where(~((hist.user_id == "u1") & (hist.plan_tier == "t1")))
+    plain = sorted(tuple(r) for r in integrity_problems(broken).collect())
+    assert plain and plain == sorted(tuple(r) for r in integrity_problems(broken, hot=hot).collect())

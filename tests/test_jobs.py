@@ -173,3 +173,20 @@ def test_ingest_keeps_corrupt_text_in_quarantine(spark):
     q = events.read_quarantine(spark, Store(root), with_corrupt=True)
     corrupt = q.where(F.col("_corrupt_record").isNotNull()).collect()
     assert corrupt and all(r.reject_reason.startswith("null play_id, null user_id") for r in corrupt)
+
+
+def test_tracked_history_keeps_the_versions_sql_keeps(spark, duck):
+    from tidemark.plans.oracle import SCD2_TRACKED_KEYS_SQL
+
+    for scale in ("sf0.001", "odd"):
+        folder = data_dir(scale)
+        tracked = jobs.scd2_tracked(spark, folder).collect()
+        got = collections.Counter((r.user_id, r.valid_from) for r in tracked)
+        want = collections.Counter((r[0], r[1]) for r in duck(folder).sql(SCD2_TRACKED_KEYS_SQL).fetchall())
+        assert got == want
+        by_user = collections.defaultdict(list)
+        for r in tracked:
+            by_user[r.user_id].append(r)
+        for rows in by_user.values():
+            rows.sort(key=lambda r: r.valid_from)
+            assert [r.valid_to for r in rows] == [r.valid_from for r in rows[1:]] + [None]

@@ -100,32 +100,69 @@ def dedup_versions(unioned: DataFrame, hot: list[str] | None = None) -> DataFram
     return kept.select(*VERSION_COLUMNS, *([CHUNK] if chunked else []))
 
 
+def with_neighbours(
+    versions: DataFrame,
+    prev: tuple[str, ...] = (),
+    nxt: tuple[str, ...] = (),
+    hot: list[str] | None = None,
+) -> DataFrame:
+    """Add ``prev_<c>`` / ``next_<c>``: the values of each user's previous and
+    next version in ``valid_from`` order, plus ``has_prev`` and ``has_next``.
+
+    Without ``hot`` users this is one window partitioned by ``user_id``. With
+    them, ``versions`` must carry the users' timeline chunks (see
+    :func:`timeline_chunks`); neighbours are found within each chunk, and a
+    chunk's first and last versions take their missing neighbour from the edge
+    rows of the adjacent chunks, a broadcast table of one row per hot user and
+    chunk.
+    """
+    chunked = bool(hot)
+    w = Window.partitionBy(*_timeline(chunked)).orderBy(F.col("valid_from").asc_nulls_first())
+    cols = {f"prev_{c}": F.lag(c).over(w) for c in prev}
+    cols.update({f"next_{c}": F.lead(c).over(w) for c in nxt})
+    cols["has_prev"] = F.row_number().over(w) > 1
+    cols["has_next"] = F.lead(F.lit(1)).over(w).isNotNull()
+    out = versions.withColumns(cols)
+    if not chunked:
+        return out
+    order = F.col("valid_from")
+    edges = (
+        versions.where(F.col(KEY).isin(hot))
+        .groupBy(KEY, CHUNK)
+        .agg(
+            F.min_by(F.struct(*[F.col(c) for c in dict.fromkeys((*nxt, "valid_from"))]), order).alias("__first"),
+            F.max_by(F.struct(*[F.col(c) for c in dict.fromkeys((*prev, "valid_from"))]), order).alias("__last"),
+        )
+    )
+    by_chunk = Window.partitionBy(KEY).orderBy(CHUNK)
+    edges = edges.select(
+        KEY, CHUNK,
+        F.lag("__last").over(by_chunk).alias("__prev_edge"),
+        F.lead("__first").over(by_chunk).alias("__next_edge"),
+    )
+    out = out.join(F.broadcast(edges), [KEY, CHUNK], "left")
+    stitched = {f"prev_{c}": F.when(F.col("has_prev"), F.col(f"prev_{c}")).otherwise(F.col("__prev_edge")[c]) for c in prev}
+    stitched.update({f"next_{c}": F.when(F.col("has_next"), F.col(f"next_{c}")).otherwise(F.col("__next_edge")[c]) for c in nxt})
+    stitched["has_prev"] = F.col("has_prev") | F.col("__prev_edge").isNotNull()
+    stitched["has_next"] = F.col("has_next") | F.col("__next_edge").isNotNull()
+    return out.withColumns(stitched).drop("__prev_edge", "__next_edge")
+
+
+def with_chunks(versions: DataFrame, hot: list[str] | None) -> DataFrame:
+    """``versions`` with the timeline chunk column when there are hot users."""
+    return versions.withColumn(CHUNK, timeline_chunks(versions, hot)) if hot else versions
+
+
 def close_intervals(versions: DataFrame, hot: list[str] | None = None) -> DataFrame:
     """``valid_to`` = the user's next ``valid_from``; current when there is none.
 
     When ``hot`` users are given, ``versions`` carries their timeline chunks
-    (see :func:`timeline_chunks`): the next version is looked up within the
-    chunk, and a chunk's last version takes the first ``valid_from`` of the
-    user's next chunk from a small broadcast table (one row per hot user and
-    chunk).
+    and the lookup is split per chunk (see :func:`with_neighbours`).
     """
-    chunked = bool(hot)
-    w = Window.partitionBy(*_timeline(chunked)).orderBy(F.col("valid_from").asc_nulls_first())
-    nxt = F.lead("valid_from").over(w)
-    out = versions.withColumn("valid_to", nxt)
-    if chunked:
-        firsts = (
-            versions.where(F.col(KEY).isin(hot))
-            .groupBy(KEY, CHUNK)
-            .agg(F.min("valid_from").alias("__first"))
-        )
-        after = firsts.withColumn(
-            "__next_first", F.lead("__first").over(Window.partitionBy(KEY).orderBy(CHUNK))
-        ).select(KEY, CHUNK, "__next_first")
-        out = out.join(F.broadcast(after), [KEY, CHUNK], "left").withColumn(
-            "valid_to", F.coalesce(F.col("valid_to"), F.col("__next_first"))
-        )
-    return out.withColumn("is_current", F.col("valid_to").isNull()).select(*[f.name for f in USERS_HISTORY])
+    linked = with_neighbours(versions, nxt=("valid_from",), hot=hot)
+    return linked.withColumn("valid_to", F.col("next_valid_from")).withColumn(
+        "is_current", F.col("valid_to").isNull()
+    ).select(*[f.name for f in USERS_HISTORY])
 
 
 def scd2_merge(stored: DataFrame, incoming: DataFrame, hot: list[str] | None = None) -> DataFrame:
@@ -141,7 +178,9 @@ def scd2_merge(stored: DataFrame, incoming: DataFrame, hot: list[str] | None = N
     return close_intervals(dedup_versions(union_versions(stored, incoming), hot), hot)
 
 
-def tracked_history(history: DataFrame, tracked: tuple[str, ...] = TRACKED_ATTRIBUTES) -> DataFrame:
+def tracked_history(
+    history: DataFrame, tracked: tuple[str, ...] = TRACKED_ATTRIBUTES, hot: list[str] | None = None
+) -> DataFrame:
     """The history as if only ``tracked`` attributes opened versions.
 
     Per user in ``valid_from`` order, keep the first version and each version
@@ -149,13 +188,13 @@ def tracked_history(history: DataFrame, tracked: tuple[str, ...] = TRACKED_ATTRI
     then close the intervals over the kept rows. It is derived from the full
     history on read, so a late change between two equal runs still splits them.
     """
-    w = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc_nulls_first())
+    versions = with_chunks(history.drop("valid_to", "is_current"), hot)
+    linked = with_neighbours(versions, prev=tracked, hot=hot)
     same = F.lit(True)
     for a in tracked:
-        same = same & F.lag(a).over(w).eqNullSafe(F.col(a))
-    first = F.row_number().over(w) == 1
-    kept = history.withColumn("__keep", first | ~same).where("__keep").drop("__keep")
-    return close_intervals(kept.drop("valid_to", "is_current"))
+        same = same & F.col(f"prev_{a}").eqNullSafe(F.col(a))
+    kept = linked.where(~F.col("has_prev") | ~same).select(*versions.columns)
+    return close_intervals(kept, hot)
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -170,21 +209,21 @@ def as_of(history: DataFrame, instant: Column) -> DataFrame:
     )
 
 
-def integrity_problems(history: DataFrame) -> DataFrame:
+def integrity_problems(history: DataFrame, hot: list[str] | None = None) -> DataFrame:
     """Every breach of the history's invariants, one row per (user_id, problem).
 
     Checked per user in ``valid_from`` order: exactly one current row, no
     repeated ``valid_from``, each ``valid_to`` equal to the next ``valid_from``
     and null on the last version, and ``is_current`` agreeing with ``valid_to``.
+    Per-user totals are combined map-side.
     """
-    w = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc_nulls_first())
-    nxt = F.lead("valid_from").over(w)
-    is_last = F.lead(F.lit(1)).over(w).isNull()
-    flagged = history.select(
+    linked = with_neighbours(with_chunks(history, hot), nxt=("valid_from",), hot=hot)
+    nxt = F.col("next_valid_from")
+    flagged = linked.select(
         KEY,
         F.col("is_current").eqNullSafe(True).alias("cur"),
-        nxt.eqNullSafe(F.col("valid_from")).alias("repeated"),
-        F.when(is_last, F.col("valid_to").isNotNull())
+        (F.col("has_next") & nxt.eqNullSafe(F.col("valid_from"))).alias("repeated"),
+        F.when(~F.col("has_next"), F.col("valid_to").isNotNull())
         .otherwise(~F.col("valid_to").eqNullSafe(nxt)).alias("broken"),
         (~F.col("is_current").eqNullSafe(F.col("valid_to").isNull())).alias("mismatch"),
     )
@@ -205,16 +244,15 @@ def integrity_problems(history: DataFrame) -> DataFrame:
     return per_user.select(KEY, F.explode(problems).alias("problem"), F.col("rows").cast("bigint"))
 
 
-def tier_transitions(history: DataFrame) -> DataFrame:
+def tier_transitions(history: DataFrame, hot: list[str] | None = None) -> DataFrame:
     """Consecutive versions of a user whose ``plan_tier`` differs (null differs
     from a value): the change date is the UTC date of the later version."""
-    w = Window.partitionBy(KEY).orderBy(F.col("valid_from").asc_nulls_first())
-    prev = F.lag("plan_tier").over(w)
-    has_prev = F.row_number().over(w) > 1
-    changes = history.select(
+    linked = with_neighbours(with_chunks(history, hot), prev=("plan_tier",), hot=hot)
+    changes = linked.where(
+        F.col("has_prev") & ~F.col("prev_plan_tier").eqNullSafe(F.col("plan_tier"))
+    ).select(
         utc_date(F.col("valid_from")).alias("change_date"),
-        prev.alias("from_tier"),
+        F.col("prev_plan_tier").alias("from_tier"),
         F.col("plan_tier").alias("to_tier"),
-        (has_prev & ~prev.eqNullSafe(F.col("plan_tier"))).alias("changed"),
-    ).where("changed")
+    )
     return changes.groupBy("change_date", "from_tier", "to_tier").agg(F.count(F.lit(1)).alias("users"))
