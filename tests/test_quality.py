@@ -158,3 +158,14 @@ def test_no_python_evaluation_in_refine_plan(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_dedup_cuts_copies_before_the_shuffle(spark):
+    out = dedup_events(split_valid(validate(plays(spark, [play()]), PLAYS)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    below_exchange = plan[plan.index("Exchange hashpartitioning"):]
+    assert "WindowGroupLimit" in below_exchange

@@ -30,7 +30,7 @@ from tidemark.plans.landing import LineSource, land
 from tidemark.plans.store import Store
 from tidemark.session import RunContext, use_utc
 from tidemark.sources import fs
-from tidemark.sources.sinks import overwrite_snapshots
+from tidemark.sources.sinks import clear_snapshots, write_snapshots
 from tidemark.sources.tables import read_partitioned, snapshots_scan
 from tidemark.spec import CORRUPT_RECORD, PLAYS, PLAYS_SILVER, quarantine_schema
 
@@ -81,17 +81,22 @@ def refine(
     """
     use_utc(spark)
     ctx = ctx or RunContext()
-    dates = snapshot_dates(raw) if dates is None else sorted({str(d) for d in dates})
-    labelled = validate(snapshots_scan(raw, dates), PLAYS).persist(StorageLevel.DISK_ONLY)
+    if dates is not None:
+        dates = sorted({str(d) for d in dates})
+        raw = snapshots_scan(raw, dates)
+    labelled = validate(raw, PLAYS).persist(StorageLevel.DISK_ONLY)
+    q_schema = quarantine_schema(PLAYS, CORRUPT_RECORD in raw.columns)
     try:
         plan = plan_labelled(labelled, ctx)
-        overwrite_snapshots(plan.silver, store.silver(TABLE), dates, PLAYS_SILVER)
-        with_corrupt = CORRUPT_RECORD in raw.columns
-        overwrite_snapshots(
-            plan.quarantine, store.quarantine(TABLE), dates, quarantine_schema(PLAYS, with_corrupt)
-        )
+        kept = write_snapshots(plan.silver, store.silver(TABLE), PLAYS_SILVER)
+        rejected = write_snapshots(plan.quarantine, store.quarantine(TABLE), q_schema)
     finally:
         labelled.unpersist()
+    # Every processed snapshot has kept or rejected rows, so without explicit
+    # dates the two writes name them all.
+    processed = {dt.date.fromisoformat(d) for d in dates} if dates is not None else kept | rejected
+    clear_snapshots(spark, store.silver(TABLE), processed - kept, PLAYS_SILVER)
+    clear_snapshots(spark, store.quarantine(TABLE), processed - rejected, q_schema)
     return read_silver(spark, store)
 
 

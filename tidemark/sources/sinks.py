@@ -28,42 +28,49 @@ def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def overwrite_snapshots(
-    df: DataFrame, path: str, dates: Iterable[dt.date | str], schema: T.StructType
-) -> int:
-    """Replace the partitions of ``dates`` in the table at ``path`` with ``df``.
-
-    One distributed write with dynamic partition overwrite replaces every
-    snapshot that has rows. A dynamic overwrite with no rows for a snapshot
-    would leave its old files in place, so each snapshot that came out empty
-    (learnt from the write's own metrics, without another pass) and still has
-    a partition from an earlier run is overwritten with an empty file of the
-    declared schema. Returns the number of rows written.
+def write_snapshots(df: DataFrame, path: str, schema: T.StructType) -> set[dt.date]:
+    """Replace, in the table at ``path``, the partitions of the snapshots that
+    have rows in ``df``; return those snapshots.
+
+    One distributed write with dynamic partition overwrite; the snapshots come
+    from the write's own metrics (bounded by the number of days), without
+    another pass.
     """
-    spark = df.sparkSession
-    dates = sorted({_as_date(d) for d in dates})
     obs = Observation(f"written-{new_run_id()}")
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema])
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION).alias("dates"))
+    out = out.observe(obs, F.collect_set(PARTITION).alias("dates"))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    metrics = obs.get
-    written = set(metrics.get("dates") or [])
+    return set(obs.get.get("dates") or [])
+
+
+def clear_snapshots(spark: SparkSession, path: str, dates: Iterable[dt.date | str], schema: T.StructType) -> None:
+    """Empty the partitions of ``dates`` that exist in the table at ``path``.
+
+    A dynamic overwrite with no rows for a snapshot would leave its old files
+    in place; each such partition is overwritten with an empty file of the
+    declared schema instead.
+    """
     empty_schema = T.StructType([f for f in schema if f.name != PARTITION])
-    for d in dates:
+    for d in sorted({_as_date(d) for d in dates}):
         folder = f"{path.rstrip('/')}/{PARTITION}={d.isoformat()}"
-        if d not in written and fs.exists(spark, folder):
-            (
-                spark.createDataFrame([], empty_schema)
-                .coalesce(1)
-                .write.mode("overwrite")
-                .parquet(folder)
-            )
-    return int(metrics.get("rows") or 0)
+        if fs.exists(spark, folder):
+            spark.createDataFrame([], empty_schema).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def overwrite_snapshots(
+    df: DataFrame, path: str, dates: Iterable[dt.date | str], schema: T.StructType
+) -> set[dt.date]:
+    """Replace the partitions of ``dates`` in the table at ``path`` with ``df``,
+    also when a snapshot now has no rows, leaving every other partition
+    untouched. Returns the snapshots that received rows."""
+    written = write_snapshots(df, path, schema)
+    clear_snapshots(df.sparkSession, path, {_as_date(d) for d in dates} - written, schema)
+    return written
 
 
 def set_aside_name(path: str, run_id: str) -> str:
