@@ -20,6 +20,7 @@ LINES = [
     (14, "123"),
     (15, '{"play_id":" padded "}'),
     (16, '{"play_id":"p16","_corrupt_record":"x"}'),
+    (17, "{'play_id':'p17'}"),
 ]
 
 
@@ -56,7 +57,7 @@ def test_names_match_exactly(spark):
 
 def test_unreadable_lines_keep_their_text(spark):
     rows = parsed(spark)
-    for n in (6, 7, 8, 9, 12, 14):
+    for n in (6, 7, 8, 9, 12, 14, 17):
         r = rows[n]
         assert r._corrupt_record == dict(LINES)[n], n
         assert all(getattr(r, f) is None for f in FIELDS), n

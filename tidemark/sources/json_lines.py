@@ -55,7 +55,10 @@ def _parse(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
         + [T.StructField(_UNREADABLE, T.StringType(), True)]
     )
     parsed = F.from_json(
-        line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE}
+        line,
+        schema,
+        # Strict JSON: single-quoted strings are not accepted.
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false"},
     )
     # from_json stops after the first complete value; trailing text after the
     # object still makes the line unreadable.
