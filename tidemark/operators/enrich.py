@@ -12,9 +12,11 @@ spread differently. Adaptive skew-join handling stays on as a second line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidemark.session import new_run_id
+
 SALT = "__salt"
 
 
@@ -32,13 +34,14 @@ def hot_keys(
     driver collects and what is later shipped with the plan is bounded. Keys
     not returned are still joined exactly, just without salting.
     """
+    sampled = Observation(f"sampled-{key}-{new_run_id()}")
     sample = df.select(key).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).count()
-    total_row = sample.agg(F.count(F.lit(1))).first()
-    total = total_row[0] if total_row else 0
+    sample = sample.observe(sampled, F.count(F.lit(1)).alias("rows"))
+    # One job: the heaviest keys of the sample, and its size from the metrics.
+    top = sample.groupBy(key).count().orderBy(F.col("count").desc()).limit(max_keys).collect()
+    total = sampled.get.get("rows") or 0
     if not total:
         return []
-    top = counts.orderBy(F.col("count").desc()).limit(max_keys).collect()
     return [r[key] for r in top if r[key] is not None and r["count"] >= min_share * total]
 
 
