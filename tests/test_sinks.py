@@ -110,3 +110,18 @@ def test_snapshot_scan_prunes_partitions(spark, scratch):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan
     assert [r.play_id for r in scan.collect()] == ["b"]
+
+
+def test_failed_history_write_leaves_the_live_history_intact(spark, scratch):
+    store = Store(scratch)
+    users = spark.createDataFrame(
+        [("u1", "e", "PL", "free", "2026-01-01T00:00:00", None, D1, "f")], drop_table_schema(USERS))
+    dimension.refine(spark, users, store, ctx=RUN)
+    before = sorted(dimension.read_history(spark, store).collect())
+    failing = dimension.read_history(spark, store).withColumn(
+        "email", F.when(F.col("user_id").isNotNull(), F.raise_error(F.lit("stopped mid-write")))
+    )
+    with pytest.raises(Exception):
+        sinks.replace_table(failing, dimension.history_path(store), USERS_HISTORY, "failing-run")
+    assert sorted(dimension.read_history(spark, store).collect()) == before
+    assert sinks.set_aside_copies(spark, dimension.history_path(store)) == []
