@@ -190,3 +190,15 @@ def test_tracked_history_keeps_the_versions_sql_keeps(spark, duck):
         for rows in by_user.values():
             rows.sort(key=lambda r: r.valid_from)
             assert [r.valid_to for r in rows] == [r.valid_from for r in rows[1:]] + [None]
+
+
+def test_heavy_contents_match_brute_force(spark):
+    folder = data_dir("sf0.001")
+    plays = jobs.refined_plays(spark, folder).select("event_date", "content_id").collect()
+    per_day = collections.Counter(r.event_date for r in plays)
+    per_content = collections.Counter((r.event_date, r.content_id) for r in plays)
+    want = {k for k, n in per_content.items() if k[1] is not None and n >= 0.01 * per_day[k[0]]}
+    got = jobs.approx_top_content(spark, folder).collect()
+    assert {(r.event_date, r.content_id) for r in got} == want
+    for r in got:
+        assert r.plays == per_content[(r.event_date, r.content_id)]
