@@ -65,6 +65,24 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = 4_000_0
         begin = end
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int) -> Iterator[pa.Table]:
+    """Sorted rows in tables of about ``most`` bytes that never part equal keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        if not len(keys):
+            continue
+        if held and sum(x.nbytes for x in held) >= most:
+            # Rows up to the last key's first one complete the table.
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut or held[-1].column(key)[-1].as_py() != keys[-1]:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and where each text begins and the last one ends."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
@@ -108,18 +126,18 @@ def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
 
 def blocks(
     stretches: Stretches, bounds: np.ndarray, window: int, seed: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Divide the windows of every run into blocks that only the windows' content decides.
 
     Each window of ``window`` items chooses the lowest-ranked stretch of ``seed`` items in
     it, its seed. Neighbouring windows with the same choice form a block, so equal windows
     always lie in blocks with equal seeds. Returns the first window of each block, the
-    number of its windows, and the seed's hash.
+    number of its windows, and the place and hash of its seed.
     """
     n = len(stretches.sums) - 1
     nothing = np.zeros(0, np.int64)
     if n < window:
-        return nothing, nothing, nothing.astype(np.uint64)
+        return nothing, nothing, nothing, nothing.astype(np.uint64)
     places = np.arange(n - seed + 1)
     hashes = stretches.hash(places, places + seed)
     # The place is part of the rank, so that the first of equal seeds is chosen.
@@ -133,10 +151,10 @@ def blocks(
     after = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
     starts = window_starts(bounds, window)
     if not len(starts):
-        return nothing, nothing, nothing.astype(np.uint64)
+        return nothing, nothing, nothing, nothing.astype(np.uint64)
     chosen = np.minimum(after[starts], before[starts + width - 1])
     new = np.append(True, (chosen[1:] != chosen[:-1]) | (np.diff(starts) != 1))
     # Windows of two texts never choose the same place: a window lies within one text.
     first = np.flatnonzero(new)
     place = (chosen[first] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-    return starts[first], np.diff(np.append(first, len(starts))), hashes[place]
+    return starts[first], np.diff(np.append(first, len(starts))), place, hashes[place]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.buffers import BYTE_VALUES, Stretches, blocks, text_bytes, text_slices
+from tidemark.llm.buffers import BYTE_VALUES, Stretches, blocks, text_bytes, text_slices, whole_groups
 
 #: Bytes of the stretch by which a window chooses its block.
 SEED = 64
@@ -136,16 +136,14 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     One row per different text with such spans: version (the text's hash) and spans, an
     array of begin and end. Spans may touch or overlap.
     """
-    texts = documents.where(F.octet_length("text") >= length).select(
-        F.xxhash64("text").alias("version"), "text"
-    )
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
                 data, bounds = text_bytes(rows.column("text"))
                 stretches = Stretches(BYTE_VALUES[data])
-                first, count, seed = blocks(stretches, bounds, length, SEED)
+                first, count, _, seed = blocks(stretches, bounds, length, SEED)
                 row = np.searchsorted(bounds, first, side="right") - 1
                 yield pa.record_batch(
                     [
@@ -153,11 +151,16 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                         pa.array(rows.column("version").to_numpy()[row]),
                         pa.array((first - bounds[row]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
+                        pa.array(rows.column("copy").to_numpy()[row]),
                     ],
-                    names=["seed", "version", "first", "count"],
+                    names=["seed", "version", "first", "count", "copy"],
                 )
 
-    chosen = texts.mapInArrow(choose, "seed long, version long, first int, count int")
+    # Of equal texts, the one with the lowest hash of its id stands for all.
+    copy = F.xxhash64("doc_id")
+    chosen = texts.select("text", "version", copy.alias("copy")).mapInArrow(
+        choose, "seed long, version long, first int, count int, copy long"
+    )
     place = F.xxhash64("version", "first")
     seeds = (
         chosen.groupBy("seed").agg(F.min(place).alias("a"), F.max(place).alias("b"))
@@ -165,9 +168,8 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     )
     wanted = (
         chosen.join(seeds, "seed").groupBy("version")
-        .agg(F.collect_set(F.struct("first", "count", "seed")).alias("blocks"))
+        .agg(F.collect_set(F.struct("first", "count", "seed")).alias("blocks"), F.min("copy").alias("copy"))
     )
-    once = texts.groupBy("version").agg(F.any_value("text").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,24 +188,12 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                 )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            seed = batch.column("seed").to_numpy()
-            # The last seed may go on in the next batch.
-            last = int(np.searchsorted(seed, seed[-1])) if len(seed) else 0
-            if last == 0 and held and held[-1].column("seed")[-1].as_py() != seed[-1]:
-                last = -1
-            if held and last and sum(x.nbytes for x in held) >= SORTED_TOGETHER:
-                if last > 0:
-                    held.append(batch.slice(0, last))
-                    batch = batch.slice(last)
-                yield _sort_blocks(pa.Table.from_batches(held), length)
-                held = []
-            held.append(batch)
-        if held:
-            yield _sort_blocks(pa.Table.from_batches(held), length)
-
-    strings = once.join(wanted, "version").mapInArrow(
+        for rows in whole_groups(batches, "seed", SORTED_TOGETHER):
+            yield _sort_blocks(rows, length)
+
+    strings = texts.join(wanted, "version").where(copy == F.col("copy")).select(
+        "version", "text", "blocks"
+    ).mapInArrow(
         cut, "seed long, version long, first int, bytes binary"
     )
     spans = (
@@ -212,7 +202,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     )
     whole = (
         texts.groupBy("version").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
-        .where("n > 1").select("version", F.lit(0).alias("begin"), "end")
+        .where(f"n > 1 and end >= {length}").select("version", F.lit(0).alias("begin"), "end")
     )
     return spans.unionByName(whole).groupBy("version").agg(
         F.collect_list(F.struct("begin", "end")).alias("spans")
