@@ -18,6 +18,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_PLAIN = _LOWER.copy()
+_PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 #: Bits for a place within a slice of texts: two billion bytes, the most that a text can have.
 _PLACE_BITS = 31
 #: A random number for each byte, the same on every machine.
@@ -95,9 +97,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of a slice of texts: their bytes' bounds, hashes, and the first word of each text."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, plain: bool = False):
+        """``lower`` ignores the case of A-Z, ``plain`` also takes ASCII punctuation for white space."""
         self.data, self.bounds = text_bytes(texts)
-        data = _LOWER[self.data] if lower else self.data
+        data = _PLAIN[self.data] if plain else _LOWER[self.data] if lower else self.data
         solid = ~_SPACE[data]
         begins, ends = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]

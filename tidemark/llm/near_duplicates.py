@@ -62,7 +62,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _signatures(documents: DataFrame, how: Similarity) -> DataFrame:
-    """doc_id, n_shingles, node (128 bits that stand for the set) and signature of each row."""
+    """doc_id, version (the text's hash), n_shingles, node (128 bits for the set) and signature."""
     random = np.random.default_rng(31)
     hashes = how.orders * how.depth
     flips = random.integers(0, 2**32, (hashes, 1), dtype=np.uint32)
@@ -88,15 +88,17 @@ def _signatures(documents: DataFrame, how: Similarity) -> DataFrame:
                     signatures.append(low.astype(">u2").tobytes())
                 yield pa.record_batch(
                     [
-                        rows.column("doc_id"), pa.array(sizes, pa.int64()),
+                        rows.column("doc_id"), rows.column("version"), pa.array(sizes, pa.int64()),
                         pa.array(nodes, pa.binary()), pa.array(signatures, pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "node", "signature"],
+                    names=["doc_id", "version", "n_shingles", "node", "signature"],
                 )
 
-    rows = documents.select("doc_id", "text")
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, n_shingles long, node binary, signature binary")
+    return rows.mapInArrow(
+        sign, f"doc_id {kind}, version long, n_shingles long, node binary, signature binary"
+    )
 
 
 def _candidates(sets: DataFrame, how: Similarity) -> DataFrame:
@@ -198,16 +200,21 @@ def group_near_duplicates(documents: DataFrame, how: Similarity = Similarity())
     """
     shared_root(documents.sparkSession)
     signed = _signatures(documents, how).checkpoint()
+    # The text's hash tells rows apart that share an id.
     sets = (
         signed.where("node is not null").groupBy("node")
-        .agg(F.min("doc_id").alias("low"), F.min("signature").alias("signature"))
+        .agg(
+            F.min("doc_id").alias("low"), F.min("signature").alias("signature"),
+            F.min(F.struct("doc_id", "version")).alias("shown"),
+        )
     )
     pairs = _candidates(sets, how).checkpoint()
     # One document shows the set of each node that has a candidate.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    shown = ends.join(sets.select("node", "low"), "node").select("node", F.col("low").alias("shown_id"))
+    shown = ends.join(sets, "node").select("node", F.col("shown.doc_id").alias("shown_id"), "shown.version")
     texts = (
-        documents.select("doc_id", "text").join(shown, F.col("doc_id").eqNullSafe(F.col("shown_id")))
+        documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(shown, "version")
+        .where(F.col("doc_id").eqNullSafe(F.col("shown_id")))
         .select("node", "text").dropDuplicates(["node"]).checkpoint()
     )
     groups = connected_components(_confirmed(pairs, texts, how))

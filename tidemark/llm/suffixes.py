@@ -17,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import free_name
 from tidemark.llm.buffers import BYTE_VALUES, Stretches, blocks, text_bytes, text_slices, whole_groups
 
 #: Bytes of the stretch by which a window chooses its block.
@@ -211,7 +213,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
 
 def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
-    for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
+    for begin, end in sorted((s["begin"], s["end"]) for s in (spans if spans is not None else ())):
         if out and begin <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:
@@ -219,6 +221,12 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
+def outside(text: bytes, spans: list[tuple[int, int]]) -> Iterator[bytes]:
+    """The parts of a text before, between and after merged spans."""
+    edges = [0, *(x for span in spans for x in span), len(text)]
+    return (text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """doc_id, n_bytes, kept (the bytes outside all spans) and removed (the spans, merged)."""
 
@@ -229,8 +237,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
                 texts = rows.column("text").cast(pa.binary()).to_pylist()
                 for text, found in zip(texts, rows.column("spans").to_pylist(), strict=True):
                     text, found = text or b"", _merged(found)
-                    edges = [0, *(x for span in found for x in span), len(text)]
-                    kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                    kept.append(b"".join(outside(text, found)))
                     removed.append([{"begin": a, "end": b} for a, b in found])
                     sizes.append(len(text))
                 yield pa.record_batch(
@@ -257,3 +264,29 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
     shorter than ``length`` stay whole.
     """
     return cut_spans(documents, repeated_spans(documents, length))
+
+
+def without_repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame:
+    """The documents with every string of ``length`` bytes that occurs more than once cut out.
+
+    Columns as given. What is so often pasted is no document's own, so no copy stays. Of a
+    character that is only partly in such a string, nothing stays either.
+    """
+    version, spans = free_name(documents, "version"), free_name(documents, "spans")
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series(
+            [
+                b"".join(outside(text.encode(), _merged(spans))).decode("utf-8", "ignore")
+                for text, spans in zip(texts, found, strict=True)
+            ],
+            dtype=object,
+        )
+
+    repeated = repeated_spans(documents, length).toDF(version, spans)
+    joined = documents.withColumn(version, F.xxhash64("text")).join(repeated, version, "left")
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(
+        cut("text", F.when(F.col("text").isNotNull(), F.coalesce(spans, F.array())))
+    )
+    return joined.withColumn("text", text).select(documents.columns)
