@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import uuid
 from dataclasses import dataclass, field
@@ -38,6 +39,18 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where the caller did.
+
+    On a cluster the library is installed or sent along; the path then finds nothing.
+    """
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if here not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([here, *filter(None, paths)])
+
+
 def new_run_id() -> str:
     """Sortable, unique id of one job run: UTC time, then a random suffix."""
     return dt.datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
