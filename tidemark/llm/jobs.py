@@ -22,6 +22,7 @@ from tidemark.llm import (
     suffixes,
     url_templates,
 )
+from tidemark.session import share_library
 
 #: Hosts and paths with a fixed verdict.
 URL_RULES = (
@@ -36,6 +37,7 @@ VOCABULARY = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    share_library(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
