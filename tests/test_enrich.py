@@ -1,24 +1,24 @@
-import collections
+import datetime as dt
 
-from tidemark.operators.enrich import attach_versions, hot_keys
-from tidemark.plans import jobs
+from tidemark.operators.enrich import attach_versions
 
-from conftest import data_dir
+HOT, DAY = 4000, dt.date(2026, 3, 5)
 
 
-def test_salting_does_not_change_the_result(spark):
-    folder = data_dir("sf0.001")
-    plays = jobs.refined_plays(spark, folder)
-    history = jobs.merged_history(spark, folder)
-    hot = hot_keys(jobs.play_drops(spark, folder), "user_id", sample_fraction=0.5)
-    assert "u0000000007" in hot
-    plain = collections.Counter(tuple(r) for r in attach_versions(plays, history).collect())
-    salted = collections.Counter(tuple(r) for r in attach_versions(plays, history, hot, buckets=5).collect())
-    assert plain == salted
-    assert sum(plain.values()) == plays.count()
-
-
-def test_hot_keys_are_bounded(spark):
-    folder = data_dir("sf0.001")
-    hot = hot_keys(jobs.play_drops(spark, folder), "user_id", sample_fraction=1.0, min_share=0.0, max_keys=3)
-    assert len(hot) == 3
+def test_plays_of_a_heavy_listener_get_their_versions(spark):
+    """Made-up plays, nearly all by one listener who moved at noon."""
+    noon = dt.datetime(2026, 3, 5, 12)
+    plays = [
+        (f"p{i}", DAY, "heavy" if i < HOT else None if i == HOT else f"rare{i}", DAY, 1, noon + dt.timedelta(seconds=i - HOT // 2))
+        for i in range(HOT + 3)
+    ]
+    versions = [
+        ("heavy", "IS", "free", dt.datetime(2026, 1, 1), noon), ("heavy", "GL", "free", noon, None),
+        (f"rare{HOT + 1}", "FO", "free", noon, None), (f"rare{HOT + 2}", "FO", "free", noon + dt.timedelta(days=1), None),
+    ]
+    joined = attach_versions(
+        spark.createDataFrame(plays, "play_id string, snapshot_date date, user_id string, event_date date, ms_played long, played_at timestamp"),
+        spark.createDataFrame(versions, "user_id string, country string, plan_tier string, valid_from timestamp, valid_to timestamp"),
+    )
+    counts = {r.country: r["count"] for r in joined.groupBy("country").count().collect()}
+    assert counts == {"IS": HOT // 2, "GL": HOT // 2, "FO": 1, None: 2}

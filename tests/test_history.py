@@ -11,8 +11,9 @@ from tidemark.operators.history import (
 from tidemark.spec import USERS_HISTORY
 
 RUN = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
-T0, T1, T2 = dt.datetime(2026, 1, 1, 8), dt.datetime(2026, 3, 2, 9), dt.datetime(2026, 3, 3, 8)
-D1, D2, D3 = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+# A made-up subscriber who joins in autumn, moves in winter and upgrades in spring.
+T0, T1, T2 = dt.datetime(2025, 10, 4, 21, 12), dt.datetime(2026, 1, 17, 6, 30), dt.datetime(2026, 3, 11, 13, 5)
+D1, D2, D3 = dt.date(2026, 3, 4), dt.date(2026, 3, 7), dt.date(2026, 3, 12)
 SCHEMA = ("user_id string, email string, country string, plan_tier string, valid_from timestamp, "
           "snapshot_date date, source_file string")
 
@@ -33,30 +34,33 @@ def merge_all(spark, *batches):
     return sorted(hist.collect(), key=lambda r: (r.user_id, r.valid_from))
 
 
-def u(uid="u1", country="PL", tier="free", at=T0, snap=D1, email="u1@example.com"):
+def u(uid="u1", country="NO", tier="student", at=T0, snap=D1, email="kari@mail.example"):
     return (uid, email, country, tier, at, snap, "f")
 
 
-def test_new_user_gets_one_open_version(spark):
-    rows = merge_all(spark, [u()])
-    assert len(rows) == 1 and rows[0].is_current and rows[0].valid_to is None
+def spans(rows):
+    return [(r.user_id, r.country, r.plan_tier, r.valid_from, r.valid_to, r.is_current) for r in rows]
 
 
-def test_change_closes_old_version(spark):
-    rows = merge_all(spark, [u()], [u(tier="premium", at=T1, snap=D2)])
-    assert [(r.plan_tier, r.valid_from, r.valid_to, r.is_current) for r in rows] == [
-        ("free", T0, T1, False), ("premium", T1, None, True)]
-
-
-def test_unchanged_user_and_rerun_add_nothing(spark):
-    rows = merge_all(spark, [u()], [u(snap=D2)], [u(snap=D2)])
-    assert len(rows) == 1 and rows[0].snapshot_date == D2
+def test_history_follows_each_user_on_its_own(spark):
+    rows = merge_all(
+        spark,
+        [u(), u(uid="u2", at=T1)],
+        [u(country="SE", at=T1, snap=D2), u(uid="u2", at=T1, snap=D2)],
+        [u(country="SE", tier="family", at=T2, snap=D3)],
+    )
+    assert spans(rows) == [
+        ("u1", "NO", "student", T0, T1, False),
+        ("u1", "SE", "student", T1, T2, False),
+        ("u1", "SE", "family", T2, None, True),
+        ("u2", "NO", "student", T1, None, True),
+    ]
+    assert [r.snapshot_date for r in rows] == [D1, D2, D3, D2]
 
 
-def test_three_versions_chain(spark):
-    rows = merge_all(spark, [u()], [u(tier="premium", at=T1, snap=D2)], [u(country="DE", tier="premium", at=T2, snap=D3)])
-    assert [(r.valid_from, r.valid_to) for r in rows] == [(T0, T1), (T1, T2), (T2, None)]
-    assert sum(r.is_current for r in rows) == 1
+def test_merging_an_extract_again_changes_nothing(spark):
+    moved = [u(country="FI", at=T2, snap=D2)]
+    assert merge_all(spark, [u()], moved, moved, moved) == merge_all(spark, [u()], moved)
 
 
 def test_order_of_runs_does_not_matter(spark):
@@ -87,10 +91,10 @@ def test_tracked_view_ignores_email_only_change(spark):
 
 
 def test_tracked_view_splits_on_late_change(spark):
-    # free at T0, free again at T2, then a late premium at T1 in between.
+    # student at T0 and again at T2, then a late premium at T1 in between.
     rows = merge_all(spark, [u()], [u(at=T2, snap=D3)], [u(tier="premium", at=T1, snap=D2)])
     tracked = tracked_history(spark.createDataFrame(rows, USERS_HISTORY)).collect()
-    assert sorted((r.plan_tier, r.valid_from) for r in tracked) == [("free", T0), ("free", T2), ("premium", T1)]
+    assert sorted((r.plan_tier, r.valid_from) for r in tracked) == [("premium", T1), ("student", T0), ("student", T2)]
 
 
 def test_integrity_check_flags_each_breach(spark):
@@ -116,10 +120,10 @@ def test_as_of_and_transitions(spark):
     rows = merge_all(spark, [u()], [u(tier="premium", at=T1, snap=D2)])
     hist = spark.createDataFrame(rows, USERS_HISTORY)
     from pyspark.sql import functions as F
-    at = as_of(hist, F.lit(dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)).cast("timestamp")).collect()
-    assert [r.plan_tier for r in at] == ["free"]
+    at = as_of(hist, F.lit(dt.datetime(2025, 12, 24, tzinfo=dt.timezone.utc)).cast("timestamp")).collect()
+    assert [r.plan_tier for r in at] == ["student"]
     tr = tier_transitions(hist).collect()
-    assert [(r.change_date, r.from_tier, r.to_tier, r.users) for r in tr] == [(T1.date(), "free", "premium", 1)]
+    assert [(r.change_date, r.from_tier, r.to_tier, r.users) for r in tr] == [(T1.date(), "student", "premium", 1)]
 
 
 def test_merge_plan_has_one_exchange(spark):

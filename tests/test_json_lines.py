@@ -61,3 +61,13 @@ def test_unreadable_lines_keep_their_text(spark):
         r = rows[n]
         assert r._corrupt_record == dict(LINES)[n], n
         assert all(getattr(r, f) is None for f in FIELDS), n
+
+
+def test_only_one_strict_object_per_line_is_read(spark):
+    """Made-up broken lines keep their text; numbers keep their digits."""
+    bad = ['{"user_id":"a"}{"user_id":"b"}', '{"user_id":"a"} x}', '{"user_id":NaN}', '{"user_id":"a"},{"b":1}', '[{"user_id":"a"}]']
+    good = {'{"user_id":12345678901234567890.12345}': "12345678901234567890.12345", ' {"user_id":"1.5e3"}\t': "1.5e3", '{"user_id":7}': "7"}
+    df = spark.createDataFrame([(x,) for x in [*bad, *good]], "line string")
+    got = parse_lines(df, ["user_id"]).collect()
+    assert [r._corrupt_record for r in got] == [*bad, None, None, None]
+    assert [r.user_id for r in got] == [None] * len(bad) + list(good.values())

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import parse_bigint, parse_timestamp, utc_date, with_timestamps
+from tidemark.functions.parsing import parse_bigint, parse_timestamp, utc_date
 
 UTC = dt.timezone.utc
 
@@ -50,10 +50,7 @@ TIMESTAMP_CASES = [
 @pytest.mark.parametrize("text,expected", TIMESTAMP_CASES)
 def test_parse_timestamp(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
-    inline = df.select(parse_timestamp(F.col("t"))).first()[0]
-    staged = with_timestamps(df, {"p": "t"}).select("p").first()[0]
-    assert inline == expected
-    assert staged == expected
+    assert df.select(parse_timestamp(F.col("t"))).first()[0] == expected
 
 
 def test_parse_timestamp_ignores_session_zone(spark):

@@ -1,13 +1,14 @@
 """The Spark parsers agree with a plain-Python reading of the same grammar."""
 
 import datetime as dt
+import random
 import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import parse_bigint, with_timestamps
+from tidemark.functions.parsing import parse_bigint, parse_timestamp
 
 GRAMMAR = re.compile(
     r"\s*(\d{4})-(\d{1,2})-(\d{1,2})"
@@ -79,7 +80,7 @@ numbers = st.one_of(
 @given(st.lists(texts, min_size=1, max_size=60))
 def test_timestamp_parser_matches_grammar(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
-    got = {r.i: r.p for r in with_timestamps(df, {"p": "t"}).collect()}
+    got = {r.i: r.p for r in df.withColumn("p", parse_timestamp(F.col("t"))).collect()}
     for i, v in enumerate(values):
         assert got[i] == python_timestamp(v), v
 
@@ -91,3 +92,24 @@ def test_integer_parser_matches_grammar(spark, values):
     got = {r.i: r.p for r in df.select("i", parse_bigint(F.col("t")).alias("p")).collect()}
     for i, v in enumerate(values):
         assert got[i] == python_bigint(v), v
+
+
+def test_misplaced_separators_never_fail(spark):
+    """Text as long as a timestamp with its separators anywhere is null unless it is one."""
+    digits, rows = "20260301100000", []
+    for seed in range(3000):
+        order = random.Random(seed)
+        cuts = sorted(order.sample(range(15), 5))
+        text = digits
+        for at, mark in sorted(zip(cuts, order.sample("--T::", 5), strict=True), reverse=True):
+            text = text[:at] + mark + text[at:]
+        rows.append((text,))
+    rows.append(("2026-03-01T10:00:00",))
+    got = spark.createDataFrame(rows, "t string").where(parse_timestamp(F.col("t")).isNotNull()).collect()
+    assert {r.t for r in got} == {"2026-03-01T10:00:00"}
+
+
+def test_impossible_offsets_are_null(spark):
+    rows = [(f"2026-03-01T10:00:00{zone}",) for zone in ("+99:99", "-24:00", "+05:60", "+23:59")]
+    got = spark.createDataFrame(rows, "t string").select(parse_timestamp(F.col("t")).isNull().alias("n")).collect()
+    assert [r.n for r in got] == [True, True, True, False]

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tidemark.operators.dedup import dedup_dimension, dedup_events
 from tidemark.operators.quality import (
     conform_events,
@@ -13,104 +11,93 @@ from tidemark.operators.quality import (
 from tidemark.spec import PLAYS, PLAYS_SILVER, USERS, drop_table_schema
 
 RUN = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
-D1, D2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+MONDAY, TUESDAY = dt.date(2026, 3, 9), dt.date(2026, 3, 10)
 
 
-def play(play_id="p1", user_id="u1", played_at="2026-03-01T10:00:00", created_at="2026-03-01T10:00:00",
-         ms_played="180000", snapshot=D1, content_id="c1", device_id="d1", updated_at=None, source_file="f1"):
-    return (play_id, user_id, content_id, device_id, played_at, created_at, updated_at, ms_played,
-            snapshot, source_file)
+def play(**values):
+    """A made-up record of a lunch-break podcast play; ``values`` replace its fields."""
+    row = dict.fromkeys(f.name for f in drop_table_schema(PLAYS))
+    row |= {
+        "play_id": "lunch-7", "user_id": "mira", "content_id": "podcast-12", "device_id": "kitchen",
+        "played_at": "2026-03-09T12:15:42", "created_at": "2026-03-09T12:47:03", "ms_played": "1861000",
+        "snapshot_date": MONDAY, "source_file": "monday.json",
+    }
+    assert values.keys() <= row.keys()
+    return tuple((row | values).values())
 
 
 def plays(spark, rows):
     return spark.createDataFrame(rows, drop_table_schema(PLAYS))
 
 
-def reasons(spark, rows):
-    return [r.reject_reason for r in validate(plays(spark, rows), PLAYS).collect()]
-
-
-def test_clean_play_is_valid(spark):
-    labelled = validate(plays(spark, [play()]), PLAYS)
+def refined(spark, rows, **how):
+    return dedup_events(split_valid(validate(plays(spark, rows), PLAYS)), **how)
+
+
+def test_labels_name_every_broken_rule_in_order(spark):
+    cases = {
+        "": play(),
+        "invalid played_at": play(played_at="12:15 on Monday", updated_at="never"),
+        "invalid ms_played": play(ms_played="31 min"),
+        "ms_played <= 0": play(ms_played=" -1 "),
+        "null play_id, ms_played <= 0": play(play_id=None, ms_played="+0"),
+        "null user_id, invalid played_at": play(user_id=None, played_at="2026-04-31T08:00:00"),
+        "null play_id, null user_id, invalid played_at, invalid ms_played": play(
+            play_id=None, user_id=None, played_at="", ms_played="9223372036854775808"
+        ),
+    }
+    labelled = validate(plays(spark, list(cases.values())), PLAYS)
+    assert [r.reject_reason for r in labelled.collect()] == list(cases)
     assert split_valid(labelled).count() == 1
-    assert split_quarantine(labelled).count() == 0
-
-
-def test_each_rule_and_combined_labels(spark):
-    got = reasons(spark, [
-        play(user_id=None),
-        play(ms_played="-5000"),
-        play(ms_played="NaN"),
-        play(play_id=None),
-        play(played_at="junk"),
-        play(played_at="2026-02-30T10:00:00"),
-        play(ms_played="0"),
-        play(play_id=None, user_id=None, played_at=None, ms_played=None),
-        play(play_id="", user_id=""),
-    ])
-    assert got == [
-        "null user_id",
-        "ms_played <= 0",
-        "invalid ms_played",
-        "null play_id",
-        "invalid played_at",
-        "invalid played_at",
-        "ms_played <= 0",
-        "null play_id, null user_id, invalid played_at, invalid ms_played",
-        "",
-    ]
+    assert [r.reject_reason for r in split_quarantine(labelled).collect()] == list(cases)[1:]
 
 
-def test_split_is_disjoint_and_complete(spark):
-    rows = [play(), play(user_id=None), play(ms_played="x"), play(play_id="p2")]
-    labelled = validate(plays(spark, rows), PLAYS)
-    assert split_valid(labelled).count() + split_quarantine(labelled).count() == len(rows)
+def test_empty_ids_are_ids(spark):
+    assert refined(spark, [play(play_id="", user_id="")]).count() == 1
 
 
-def test_dedup_keeps_earliest_record_time(spark):
-    rows = [
-        play(created_at="2026-03-01T11:00:00", ms_played="999999"),
-        play(created_at="2026-03-01T10:00:00", ms_played="180000"),
+def test_first_recorded_copy_survives(spark):
+    # The player sent the play when it was paused, finished and synchronised.
+    copies = [
+        play(created_at=f"2026-03-09T{time}", ms_played=ms)
+        for time, ms in (("13:20:00", "1900000"), ("12:31:10", "905000"), ("19:02:55", "1861000"))
     ]
-    kept = dedup_events(split_valid(validate(plays(spark, rows), PLAYS))).collect()
-    assert [r.ms_played for r in kept] == ["180000"]
-
-
-def test_dedup_ties_pick_the_same_survivor_in_any_order(spark):
-    rows = [play(ms_played="200000"), play(ms_played="120000"), play(ms_played="120000", device_id="d0"),
-            play(created_at=None, ms_played="1")]
-    seen = set()
-    for perm in (rows, rows[::-1], rows[1:] + rows[:1]):
-        df = plays(spark, perm).repartition(3)
-        kept = dedup_events(split_valid(validate(df, PLAYS))).collect()
-        assert len(kept) == 1
-        seen.add((kept[0].ms_played, kept[0].device_id))
-    assert seen == {("120000", "d0")}
+    assert [r.ms_played for r in refined(spark, copies).collect()] == ["905000"]
 
 
-def test_invalid_copy_never_displaces_valid_one(spark):
-    rows = [play(created_at="2026-03-01T09:00:00", user_id=None), play(created_at="2026-03-01T10:00:00")]
-    kept = dedup_events(split_valid(validate(plays(spark, rows), PLAYS))).collect()
-    assert [r.user_id for r in kept] == ["u1"]
+def test_ties_pick_the_same_survivor_in_any_order(spark):
+    rows = [
+        play(ms_played="64000"), play(ms_played="8000", device_id="tram"), play(ms_played="8000", device_id="desk"),
+        play(created_at="unknown", ms_played="2"),
+    ]
+    for turn in range(len(rows)):
+        kept = refined(spark, rows[turn:] + rows[:turn]).collect()
+        assert [(r.ms_played, r.device_id) for r in kept] == [("8000", "desk")]
 
 
-def test_same_id_in_two_snapshots_is_kept_twice(spark):
-    rows = [play(), play(snapshot=D2, created_at="2026-03-02T00:00:00")]
-    kept = dedup_events(split_valid(validate(plays(spark, rows), PLAYS)))
-    assert kept.count() == 2
-    assert dedup_events(split_valid(validate(plays(spark, rows), PLAYS)), per_snapshot=False).count() == 1
+def test_rejected_copy_never_displaces_a_valid_one(spark):
+    rows = [play(created_at="2026-03-09T12:00:00", ms_played="-3"), play()]
+    assert [r.ms_played for r in refined(spark, rows).collect()] == ["1861000"]
 
 
-def test_late_play_is_dated_by_event_time(spark):
-    rows = [play(played_at="2026-03-01T21:30:00", created_at="2026-03-02T06:00:00", snapshot=D2)]
-    out = conform_events(split_valid(validate(plays(spark, rows), PLAYS)), RUN).first()
-    assert out.event_date == D1 and out.snapshot_date == D2
+def test_copies_in_two_drops_stay_unless_all_are_compared(spark):
+    rows = [play(), play(snapshot_date=TUESDAY, source_file="tuesday.json")]
+    assert refined(spark, rows).count() == 2
+    assert [r.source_file for r in refined(spark, rows, per_snapshot=False).collect()] == ["monday.json"]
 
 
-def test_offset_moves_event_date(spark):
-    rows = [play(played_at="2026-03-01T23:30:00-02:00")]
-    out = conform_events(split_valid(validate(plays(spark, rows), PLAYS)), RUN).first()
-    assert out.event_date == dt.date(2026, 3, 2)
+def test_plays_are_dated_by_the_utc_day_they_happened(spark):
+    rows = [
+        play(play_id="offline", played_at="2026-02-27T06:05:00", snapshot_date=TUESDAY),
+        play(play_id="west", played_at="2026-03-09T20:30:00-05:30"),
+        play(play_id="east", played_at="2026-03-09T03:00:00+09:00"),
+    ]
+    dated = {r.play_id: (r.event_date, r.snapshot_date) for r in conform_events(refined(spark, rows), RUN).collect()}
+    assert dated == {
+        "offline": (dt.date(2026, 2, 27), TUESDAY),
+        "west": (TUESDAY, MONDAY),
+        "east": (dt.date(2026, 3, 8), MONDAY),
+    }
 
 
 def test_conformed_schema_is_declared(spark):
@@ -118,46 +105,54 @@ def test_conformed_schema_is_declared(spark):
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in PLAYS_SILVER]
 
 
-def user(user_id="u1", email="u1@example.com", country="PL", plan_tier="free",
-         created_at="2026-01-01T08:00:00", updated_at=None, snapshot=D1, source_file="f1"):
-    return (user_id, email, country, plan_tier, created_at, updated_at, snapshot, source_file)
+def user(**values):
+    """A made-up subscriber row; ``values`` replace its fields."""
+    row = {
+        "user_id": "otto", "email": "otto@mail.example", "country": "AT", "plan_tier": "family",
+        "created_at": "2025-11-20T16:40:00", "updated_at": "2026-02-14T07:05:09",
+        "snapshot_date": MONDAY, "source_file": "users.json",
+    }
+    return tuple((row | values).values())
 
 
 def users(spark, rows):
     return spark.createDataFrame(rows, drop_table_schema(USERS))
 
 
-def test_dimension_rules(spark):
-    rows = [user(), user(email=None), user(updated_at="yesterday"), user(created_at=None),
-            user(user_id=None, email=None, created_at="junk")]
-    got = [r.reject_reason for r in validate(users(spark, rows), USERS).collect()]
-    assert got == ["", "null email", "invalid updated_at", "null valid_from",
-                   "null user_id, null email, null valid_from"]
+def test_dimension_labels(spark):
+    cases = {
+        "": user(updated_at=None),
+        "null user_id, invalid updated_at": user(user_id=None, updated_at="last week"),
+        "null email, null valid_from": user(email=None, created_at="", updated_at=None),
+    }
+    got = [r.reject_reason for r in validate(users(spark, list(cases.values())), USERS).collect()]
+    assert got == list(cases)
 
 
-def test_version_timestamp_prefers_update_time(spark):
-    rows = [user(updated_at="2026-03-02T09:00:00"), user(updated_at="junk")]
-    got = [r.valid_from for r in version_timestamp(validate(users(spark, rows), USERS)).collect()]
-    assert got == [dt.datetime(2026, 3, 2, 9), dt.datetime(2026, 1, 1, 8)]
+def test_a_version_starts_at_the_last_change_or_else_at_creation(spark):
+    rows = version_timestamp(validate(users(spark, [user(), user(updated_at=None)]), USERS)).collect()
+    assert [r.valid_from for r in rows] == [dt.datetime(2026, 2, 14, 7, 5, 9), dt.datetime(2025, 11, 20, 16, 40)]
 
 
-def test_dimension_dedup_keeps_older_version_by_default(spark):
-    rows = [user(plan_tier="premium", updated_at="2026-03-01T09:00:00"), user()]
+def test_one_row_per_user_and_extract(spark):
+    rows = [
+        user(plan_tier="student", updated_at="2026-01-05T00:00:00"), user(), user(),
+        user(snapshot_date=TUESDAY), user(user_id="pia"),
+    ]
     valid = version_timestamp(split_valid(validate(users(spark, rows), USERS)))
-    assert [r.plan_tier for r in dedup_dimension(valid).collect()] == ["free"]
-    assert [r.plan_tier for r in dedup_dimension(valid, latest=True).collect()] == ["premium"]
 
+    def kept(**how):
+        return sorted((r.user_id, r.snapshot_date, r.plan_tier) for r in dedup_dimension(valid, **how).collect())
 
-def test_identical_user_rows_collapse(spark):
-    valid = version_timestamp(split_valid(validate(users(spark, [user(), user()]), USERS)))
-    assert dedup_dimension(valid).count() == 1
+    others = [("otto", TUESDAY, "family"), ("pia", MONDAY, "family")]
+    assert kept() == [("otto", MONDAY, "student"), *others]
+    assert kept(latest=True) == [("otto", MONDAY, "family"), *others]
 
 
 def test_no_python_evaluation_in_refine_plan(spark):
     out = conform_events(dedup_events(split_valid(validate(plays(spark, [play()]), PLAYS))), RUN)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
 
 
 def test_dedup_cuts_copies_before_the_shuffle(spark):

@@ -12,9 +12,7 @@ rewrites a matching value into its delimited parts (see
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-M[M]-d[d], then optionally 'T' or one space and H[H]:m[m], then optionally
@@ -39,10 +37,10 @@ def timestamp_parts(text: Column) -> Column:
     absent), or null when ``text`` does not match.
 
     The common exact shape ``yyyy-MM-ddTHH:mm:ss`` is recognised without a
-    regular expression (its separators must sit where the digits are not) and
-    cut with ``substring``; any other text takes one regex match.
+    regular expression, by its digits and separators at their places, and cut
+    with ``substring``; any other text takes one regex match.
     """
-    canonical = (F.length(text) == 19) & (F.translate(text, "0123456789", "") == "--T::")
+    canonical = F.translate(text, "123456789", "000000000") == "0000-00-00T00:00:00"
     fast = F.array(
         *[F.substring(text, pos, n) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))],
         F.lit(""), F.lit(""),
@@ -60,19 +58,20 @@ def timestamp_from_parts(parts: Column) -> Column:
         return F.get(parts, i)
 
     def number(i: int, default: str = "0") -> Column:
-        return F.when(part(i) == "", F.lit(default)).otherwise(part(i)).cast("int")
+        return F.when(part(i) == "", F.lit(default)).otherwise(part(i)).try_cast("int")
 
     seconds = F.concat(F.when(part(5) == "", F.lit("0")).otherwise(part(5)), part(6))
     local = F.try_make_timestamp(
-        part(0).cast("int"), part(1).cast("int"), part(2).cast("int"),
-        number(3), number(4), seconds.cast("decimal(8,6)"), F.lit("UTC"),
+        part(0).try_cast("int"), part(1).try_cast("int"), part(2).try_cast("int"),
+        number(3), number(4), seconds.try_cast("decimal(8,6)"), F.lit("UTC"),
     )
     zone = part(7)
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        F.length(zone) == 6,
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
-    ).otherwise(F.lit(0))
+    hours, minutes = F.substring(zone, 2, 2).try_cast("int"), F.substring(zone, 5, 2).try_cast("int")
+    # An offset that no clock can have leaves the minutes, and so the instant, null.
+    offset_minutes = F.when(F.length(zone) != 6, F.lit(0)).when(
+        (hours < 24) & (minutes < 60), sign * (hours * 60 + minutes)
+    )
     instant = F.timestamp_micros(F.unix_micros(local) - offset_minutes.cast("long") * MICROS_PER_MINUTE)
     # make_timestamp rolls second 60 over into the next minute; the grammar does not.
     return F.when(parts.isNotNull() & (number(5) < 60), instant)
@@ -84,26 +83,12 @@ def parse_timestamp(text: Column) -> Column:
     The value does not depend on the session time zone: a string without an
     offset is read as UTC, and an offset converts to UTC. Impossible dates and
     times (February 30, month 13, hour 25, second 60) give null. For several
-    columns of one DataFrame prefer :func:`with_timestamps`, which matches the
-    pattern once per value.
+    columns of one DataFrame, build the parts in a projection of their own, so
+    that the pattern is matched once per value.
     """
     return timestamp_from_parts(timestamp_parts(text))
 
 
-def with_timestamps(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add parsed timestamps: ``columns`` maps each output name to its text column.
-
-    Two projections: the first matches each value once and keeps its parts, the
-    second builds the instants. Spark keeps them apart because the parts are
-    used several times, so the pattern is never evaluated twice.
-    """
-    tmp = {out: f"__parts_{out}" for out in columns}
-    with_parts = df.withColumns({tmp[out]: timestamp_parts(F.col(src)) for out, src in columns.items()})
-    return with_parts.withColumns(
-        {out: timestamp_from_parts(F.col(tmp[out])) for out in columns}
-    ).drop(*tmp.values())
-
-
 def parse_bigint(text: Column) -> Column:
     """Parse signed decimal digits into a 64-bit integer, or null.
 

@@ -2,55 +2,18 @@
 
 This is a point-in-time (as-of) join: an equi-join on ``user_id`` plus the
 interval condition ``valid_from <= played_at < valid_to``. Listener traffic is
-heavily skewed (one listener may own a large share of all plays), and a plain
-shuffle join would send all of a hot listener's plays to one task. Hot
-listeners are therefore found from a small sample and salted: their plays are
-spread over ``buckets`` salt values and their few versions are copied to every
-bucket. Results are identical with or without salting; only the work is
-spread differently. Adaptive skew-join handling stays on as a second line.
+heavily skewed (one listener may own a large share of all plays). Adaptive
+execution sees the sizes of the shuffled partitions and splits a listener's plays
+over as many tasks as they need, each with that listener's few versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import new_run_id
 
-SALT = "__salt"
-
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    sample_fraction: float = 0.01,
-    min_share: float = 0.01,
-    max_keys: int = 64,
-    seed: int = 7,
-) -> list[str]:
-    """Keys holding at least ``min_share`` of rows, estimated from a sample.
-
-    At most ``max_keys`` keys are returned (the heaviest first), so what the
-    driver collects and what is later shipped with the plan is bounded. Keys
-    not returned are still joined exactly, just without salting.
-    """
-    sampled = Observation(f"sampled-{key}-{new_run_id()}")
-    sample = df.select(key).sample(fraction=sample_fraction, seed=seed)
-    sample = sample.observe(sampled, F.count(F.lit(1)).alias("rows"))
-    # One job: the heaviest keys of the sample, and its size from the metrics.
-    top = sample.groupBy(key).count().orderBy(F.col("count").desc()).limit(max_keys).collect()
-    total = sampled.get.get("rows") or 0
-    if not total:
-        return []
-    return [r[key] for r in top if r[key] is not None and r["count"] >= min_share * total]
-
-
-def attach_versions(
-    plays: DataFrame,
-    history: DataFrame,
-    hot: list[str] | None = None,
-    buckets: int = 16,
-) -> DataFrame:
+def attach_versions(plays: DataFrame, history: DataFrame) -> DataFrame:
     """Left as-of join of plays to the history's versions.
 
     Output: the play's ``play_id, snapshot_date, user_id, event_date,
@@ -66,23 +29,8 @@ def attach_versions(
         "plan_tier",
     )
     left = plays.select("play_id", "snapshot_date", "user_id", "event_date", "ms_played", "played_at")
-    cond = F.col("user_id") == F.col("v_user")
-    if hot:
-        is_hot_play = F.col("user_id").isin(hot)
-        left = left.withColumn(
-            SALT,
-            F.when(is_hot_play, F.pmod(F.xxhash64("play_id", "snapshot_date"), F.lit(buckets))).otherwise(0),
-        )
-        versions = versions.withColumn(
-            SALT,
-            F.explode(
-                F.when(F.col("v_user").isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                .otherwise(F.array(F.lit(0)))
-            ),
-        ).withColumnRenamed(SALT, "v_salt")
-        cond = cond & (F.col(SALT).cast("long") == F.col("v_salt").cast("long"))
     cond = (
-        cond
+        (F.col("user_id") == F.col("v_user"))
         & (F.col("v_from") <= F.col("played_at"))
         & (F.col("v_to").isNull() | (F.col("played_at") < F.col("v_to")))
     )

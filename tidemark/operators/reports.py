@@ -22,7 +22,8 @@ def count_rows(name: str = "rows") -> Column:
 
 
 def sum_bigint(col: str, name: str) -> Column:
-    return F.sum(F.col(col)).cast("bigint").alias(name)
+    """A sum that cannot overflow on the way; null if the total itself exceeds 64 bits."""
+    return F.sum(F.col(col).cast("decimal(19,0)")).try_cast("bigint").alias(name)
 
 
 def snapshot_counts(silver: DataFrame) -> DataFrame:

@@ -14,11 +14,9 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.dedup import dedup_dimension
-from tidemark.operators.enrich import hot_keys
 from tidemark.operators.history import incoming_versions, scd2_merge
 from tidemark.operators.quality import (
     quarantine_rows,
@@ -58,28 +56,15 @@ def plan_merge(raw: DataFrame, stored: DataFrame, ctx: RunContext) -> DimensionP
 
 
 def plan_labelled(
-    labelled: DataFrame, stored: DataFrame, ctx: RunContext, hot: list[str] | None = None
+    labelled: DataFrame, stored: DataFrame, ctx: RunContext
 ) -> DimensionPlan:
-    """As :func:`plan_merge`, from rows already typed and labelled. Users in
-    ``hot`` have their timelines split so no task holds a whole hot user."""
+    """As :func:`plan_merge`, from rows already typed and labelled."""
     deduped = dedup_dimension(version_timestamp(split_valid(labelled)))
-    history = scd2_merge(stored, incoming_versions(deduped, ctx.ingest_time), hot)
+    history = scd2_merge(stored, incoming_versions(deduped, ctx.ingest_time))
     quarantine = quarantine_rows(split_quarantine(labelled), USERS, ctx.ingest_time)
     return DimensionPlan(history, quarantine)
 
 
-# Below this stored size no user can hold enough versions to matter.
-SKEW_CHECK_BYTES = 1 << 30
-
-
-def hot_users(spark: SparkSession, store: Store, history: DataFrame) -> list[str]:
-    """Users holding a large share of the stored versions, from a sample; only
-    looked for when the stored history is large."""
-    if fs.total_bytes(spark, history_path(store)) < SKEW_CHECK_BYTES:
-        return []
-    return hot_keys(history, "user_id", sample_fraction=0.001, min_share=0.01)
-
-
 def history_path(store: Store) -> str:
     return store.silver(TABLE)
 
@@ -89,8 +74,7 @@ def read_history(spark: SparkSession, store: Store) -> DataFrame:
     path = history_path(store)
     recover_table(spark, path)
     if fs.exists(spark, path):
-        # Written by this library in declared order and types.
-        return spark.read.schema(USERS_HISTORY).parquet(path)
+        return read_table(spark, path, USERS_HISTORY)
     return read_or_empty(spark, path, USERS_HISTORY)
 
 
@@ -116,17 +100,14 @@ def refine(
     use_utc(spark)
     ctx = ctx or RunContext()
     dates = snapshot_dates(raw) if dates is None else sorted({str(d) for d in dates})
-    labelled = validate(snapshots_scan(raw, dates), USERS).persist(StorageLevel.DISK_ONLY)
-    try:
-        stored = read_history(spark, store)
-        plan = plan_labelled(labelled, stored, ctx, hot_users(spark, store, stored))
-        sinks.replace_table(plan.history, history_path(store), USERS_HISTORY, ctx.run_id)
-        with_corrupt = CORRUPT_RECORD in raw.columns
-        overwrite_snapshots(
-            plan.quarantine, store.quarantine(TABLE), dates, quarantine_schema(USERS, with_corrupt)
-        )
-    finally:
-        labelled.unpersist()
+    # Two scans: the quarantine pass is a filter without a shuffle, which costs less
+    # than keeping the whole labelled feed between the writes.
+    plan = plan_merge(snapshots_scan(raw, dates), read_history(spark, store), ctx)
+    sinks.replace_table(plan.history, history_path(store), USERS_HISTORY, ctx.run_id)
+    with_corrupt = CORRUPT_RECORD in raw.columns
+    overwrite_snapshots(
+        plan.quarantine, store.quarantine(TABLE), dates, quarantine_schema(USERS, with_corrupt)
+    )
     return read_history(spark, store)
 
 

@@ -14,7 +14,6 @@ import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from tidemark.operators.quality import (
 )
 from tidemark.plans.landing import LineSource, land
 from tidemark.plans.store import Store
-from tidemark.session import RunContext, use_utc
+from tidemark.session import RunContext, new_run_id, use_utc
 from tidemark.sources import fs
 from tidemark.sources.sinks import clear_snapshots, write_snapshots
 from tidemark.sources.tables import read_partitioned, snapshots_scan
@@ -84,14 +83,12 @@ def refine(
     if dates is not None:
         dates = sorted({str(d) for d in dates})
         raw = snapshots_scan(raw, dates)
-    labelled = validate(raw, PLAYS).persist(StorageLevel.DISK_ONLY)
     q_schema = quarantine_schema(PLAYS, CORRUPT_RECORD in raw.columns)
-    try:
-        plan = plan_labelled(labelled, ctx)
-        kept = write_snapshots(plan.silver, store.silver(TABLE), PLAYS_SILVER)
-        rejected = write_snapshots(plan.quarantine, store.quarantine(TABLE), q_schema)
-    finally:
-        labelled.unpersist()
+    # Two scans: the quarantine pass is a filter without a shuffle, which costs less
+    # than keeping the whole labelled feed between the writes.
+    plan = plan_refine(raw, ctx)
+    kept = write_snapshots(plan.silver, store.silver(TABLE), PLAYS_SILVER)
+    rejected = write_snapshots(plan.quarantine, store.quarantine(TABLE), q_schema)
     # Every processed snapshot has kept or rejected rows, so without explicit
     # dates the two writes name them all.
     processed = {dt.date.fromisoformat(d) for d in dates} if dates is not None else kept | rejected
@@ -108,9 +105,23 @@ def read_quarantine(spark: SparkSession, store: Store, with_corrupt: bool = Fals
     return read_partitioned(spark, store.quarantine(TABLE), quarantine_schema(PLAYS, with_corrupt))
 
 
+#: The marker of an attempt that has processed all its snapshots.
+_COMPLETE = "complete"
+
+
+def open_attempt(spark: SparkSession, store: Store, job: str) -> str | None:
+    """The run id of the job's latest attempt if that one was cut short."""
+    attempts = fs.list_names(spark, store.progress(job))
+    if attempts and _COMPLETE not in fs.list_names(spark, f"{store.progress(job)}/{attempts[-1]}"):
+        return attempts[-1]
+    return None
+
+
 def completed_snapshots(spark: SparkSession, store: Store, job: str) -> set[str]:
-    """Snapshots a resumable job has fully committed (both outputs written)."""
-    return {n for n in fs.list_names(spark, store.progress(job)) if not n.startswith(".")}
+    """Snapshots that a job's unfinished attempt has committed (both outputs written)."""
+    attempt = open_attempt(spark, store, job)
+    names = fs.list_names(spark, f"{store.progress(job)}/{attempt}") if attempt else []
+    return {n for n in names if not n.startswith(".")}
 
 
 def backfill(
@@ -128,24 +139,28 @@ def backfill(
 
     Snapshots are processed in date order, ``batch_size`` at a time (all in one
     job by default). After both outputs of a batch are committed a marker per
-    snapshot is written under the store's progress folder. Started again with
-    ``resume``, the backfill skips committed snapshots and redoes the rest; a
-    snapshot whose write was cut short is replaced whole because every write
-    overwrites its partitions.
+    snapshot is written in the attempt's progress folder. If the last attempt was
+    cut short, ``resume`` carries on with it: committed snapshots are skipped, and
+    one whose write was cut short is replaced whole because every write overwrites
+    its partitions. After a complete backfill, the next one processes every
+    snapshot anew, so corrected drops take effect.
     """
     ctx = ctx or RunContext()
     wanted = snapshot_dates(raw) if dates is None else sorted({dt.date.fromisoformat(str(d)) for d in dates})
     wanted = [d.isoformat() for d in wanted]
-    done = completed_snapshots(spark, store, job) if resume else set()
+    attempt = open_attempt(spark, store, job) if resume else None
+    done = completed_snapshots(spark, store, job) if attempt else set()
+    progress = f"{store.progress(job)}/{attempt or new_run_id()}"
     pending = [d for d in wanted if d not in done]
     size = batch_size or max(len(pending), 1)
     for i in range(0, len(pending), size):
         batch = pending[i:i + size]
         refine(spark, raw, store, batch, ctx)
         for d in batch:
-            fs.write_text(spark, f"{store.progress(job)}/{d}", ctx.run_id)
+            fs.write_text(spark, f"{progress}/{d}", ctx.run_id)
         if on_batch_done:
             on_batch_done(batch)
+    fs.write_text(spark, f"{progress}/{_COMPLETE}", ctx.run_id)
     return read_silver(spark, store)
 
 

@@ -525,8 +525,7 @@ def scd2_integrity_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def plays_with_user_version(spark: SparkSession, tables: str) -> DataFrame:
     # Hot listeners are estimated on the raw feed: same skew, no parsing needed.
-    hot = enrich.hot_keys(play_drops(spark, tables), "user_id")
-    return enrich.attach_versions(refined_plays(spark, tables), merged_history(spark, tables), hot)
+    return enrich.attach_versions(refined_plays(spark, tables), merged_history(spark, tables))
 
 
 def daily_plays_by_country(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,6 +25,9 @@ from tidemark.spec import CORRUPT_RECORD
 BLANK_LINE = r"^\s*$"
 # The parser's own marker of an unreadable line; a name no drop field can take.
 _UNREADABLE = "__unreadable_line"
+_END = "#end#"
+# Strict JSON: no single-quoted strings, no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The date folder a drop file sits in: <root>/<yyyy-MM-dd>/<file>.
 DATE_FOLDER = r"/(\d{4}-\d{2}-\d{2})/[^/]*$"
 
@@ -57,19 +60,30 @@ def _parse(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     parsed = F.from_json(
         line,
         schema,
-        # Strict JSON: single-quoted strings are not accepted.
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false"},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE, **_STRICT},
     )
-    # from_json stops after the first complete value; trailing text after the
-    # object still makes the line unreadable.
-    stripped = F.regexp_replace(line, r"^\s+|\s+$", "")
+    # from_json stops after the first complete value. As the first of two elements
+    # of an array, a line with anything after its object makes another array.
+    closed = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
     is_object = (
         parsed.isNotNull()
         & parsed[_UNREADABLE].isNull()
-        & stripped.startswith("{")
-        & stripped.endswith("}")
+        & F.ltrim(F.translate(line, "\t\r\n", "   ")).startswith("{")
+        & (F.size(closed) == 2)
+        & (F.get(closed, F.lit(1)) == _END)
     )
-    return parsed, is_object
+    return parsed, F.coalesce(is_object, F.lit(False))
+
+
+def _exact_numbers(line: Column, field: str, parsed: Column) -> Column:
+    """The field's text, with a number as the line has it.
+
+    The reader passes numbers through a double, which drops digits. Only values that
+    look like a fraction or an exponent can have lost any; they are read again.
+    """
+    # A dot in the path's quoted name stays part of the name.
+    exact = F.try_variant_get(F.try_parse_json(line), f'$["{field}"]', "string")
+    return F.when(parsed.rlike(r"^-?\d+(\.\d+)?(E-?\d+)?$") & parsed.rlike("[.E]"), F.coalesce(exact, parsed)).otherwise(parsed)
 
 
 def is_json_object(line: Column) -> Column:
@@ -89,7 +103,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = (
         lines.where(~is_blank(F.col("line")))
         .select(
             *keep,
-            *[F.when(ok, parsed[f]).alias(f) for f in fields],
+            *[F.when(ok, _exact_numbers(F.col("line"), f, parsed[f])).alias(f) for f in fields],
             F.when(~ok, F.col("line")).alias(CORRUPT_RECORD),
         )
     )

@@ -38,7 +38,9 @@ def write_snapshots(df: DataFrame, path: str, schema: T.StructType) -> set[dt.da
     """
     obs = Observation(f"written-{new_run_id()}")
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema])
-    out = out.observe(obs, F.collect_set(PARTITION).alias("dates"))
+    # Bring the rows of a snapshot together, so that not every task writes a file into
+    # every folder; a large snapshot still spreads over several tasks.
+    out = out.hint("rebalance", PARTITION).observe(obs, F.collect_set(PARTITION).alias("dates"))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

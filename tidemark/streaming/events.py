@@ -64,12 +64,18 @@ def land_stream(lines: DataFrame, store: Store, checkpoint: str) -> StreamingQue
         .option("checkpointLocation", checkpoint)
         .partitionBy("snapshot_date")
         .trigger(availableNow=True)
-        .start(store.bronze(PLAYS.name))
+        .start(_landed_path(store))
     )
 
 
 def read_landed(spark: SparkSession, store: Store) -> DataFrame:
-    return read_partitioned(spark, store.bronze(PLAYS.name), landed_schema(PLAYS))
+    return read_partitioned(spark, _landed_path(store), landed_schema(PLAYS))
+
+
+def _landed_path(store: Store) -> str:
+    """A table of the stream's own: its commit log names the files that count, so a batch
+    landing must not replace any of them."""
+    return store.bronze(PLAYS.name + "_streamed")
 
 
 def _raw_batches_path(store: Store) -> str:
