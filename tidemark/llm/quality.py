@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import bind, free_name, pieces, words
+from tidemark.operators.quality import materialize_columns
 
 #: Characters counted as symbols.
 SYMBOLS = "#*$%&|<>"
@@ -197,4 +198,5 @@ def clean_documents(documents: DataFrame, rules: LineRules = LineRules()) -> Dat
     """The documents worth keeping, without their failing lines; columns as given."""
     name = free_name(documents, "assessed")
     judged, parts = _judged(documents, name, rules)
-    return judged.where(parts["kept"]).withColumn("text", parts["cleaned"]).drop(name)
+    # Else the filter would assess every text a second time.
+    return materialize_columns(judged).where(parts["kept"]).withColumn("text", parts["cleaned"]).drop(name)
