@@ -133,7 +133,9 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
         for rows in whole_groups(batches, "seed", COMPARED_TOGETHER):
             yield _extend(rows, window)
 
-    candidates = texts.join(wanted, "version").where("document = first_document").select(
+    # The first document is the lowest one. Asking for "at most" keeps it out of the join's
+    # keys, so that this join and the last one can share one shuffle of the texts.
+    candidates = texts.join(wanted, "version").where("document <= first_document").select(
         "version", "document", "text", "blocks"
     ).mapInArrow(gather, "seed long, version long, document long, first int, seed_at int, words binary")
     return (

@@ -193,7 +193,9 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         for rows in whole_groups(batches, "seed", SORTED_TOGETHER):
             yield _sort_blocks(rows, length)
 
-    strings = texts.join(wanted, "version").where(copy == F.col("copy")).select(
+    # "At most" the lowest hash is that one, without making it a key of the join: this join
+    # and the last one can then share one shuffle of the texts.
+    strings = texts.join(wanted, "version").where(copy <= F.col("copy")).select(
         "version", "text", "blocks"
     ).mapInArrow(
         cut, "seed long, version long, first int, bytes binary"
