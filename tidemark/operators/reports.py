@@ -149,20 +149,17 @@ def quarantine_rate(labelled: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def missing_dates(snapshots: DataFrame, feed: str) -> DataFrame:
+def missing_dates(snapshots: DataFrame) -> DataFrame:
     """Calendar days between a feed's first and last drop with no drop at all.
 
-    The calendar is generated from one aggregate row per feed and compared with
-    the distinct drop dates; both sides are as small as the number of days.
+    ``snapshots`` has ``feed`` and ``snapshot_date``, in any number of rows. They are
+    combined to one row per feed and date first; each date then looks at the next one.
     """
-    present = snapshots.select(F.col("snapshot_date").alias("missing_date")).distinct()
-    calendar = snapshots.agg(
-        F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi")
-    ).select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("missing_date"))
-    return (
-        calendar.join(present, "missing_date", "left_anti")
-        .select(F.lit(feed).alias("feed"), "missing_date")
-    )
+    dates = snapshots.where(F.col("snapshot_date").isNotNull()).select("feed", "snapshot_date").distinct()
+    following = F.lead("snapshot_date").over(Window.partitionBy("feed").orderBy("snapshot_date"))
+    gaps = dates.withColumn("following", following).where(F.datediff("following", "snapshot_date") > 1)
+    days = F.sequence(F.date_add("snapshot_date", 1), F.date_sub("following", 1))
+    return gaps.select("feed", F.explode(days).alias("missing_date"))
 
 
 def grouped_by_attribute(enriched: DataFrame, attribute: str) -> DataFrame:

@@ -275,17 +275,12 @@ def quarantine_rate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def missing_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    feeds = [
-        ("plays", play_drops(spark, tables)),
-        ("users", user_drops(spark, tables)),
-        ("partner_plays", lines(spark, tables, "plays")),
-        ("partner_users", lines(spark, tables, "users")),
-    ]
-    out = None
-    for name, df in feeds:
-        part = reports.missing_dates(df.select("snapshot_date"), name)
-        out = part if out is None else out.unionByName(part)
-    return out
+    partner = lines(spark, tables).where(F.col("feed").isin("plays", "users"))
+    return reports.missing_dates(
+        play_drops(spark, tables).select(F.lit("plays").alias("feed"), "snapshot_date")
+        .unionByName(user_drops(spark, tables).select(F.lit("users").alias("feed"), "snapshot_date"))
+        .unionByName(partner.select(F.concat(F.lit("partner_"), "feed").alias("feed"), "snapshot_date"))
+    )
 
 
 # ---------------------------------------------------------------- drop lines
@@ -499,15 +494,15 @@ def dimension_arrival_lag(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vanished_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Users with an open version whom the latest extract no longer holds."""
     raw = user_drops(spark, tables)
     valid = split_valid(validate(raw, USERS))
     latest = raw.agg(F.max("snapshot_date")).first()[0]
-    in_latest = valid.where(F.col("snapshot_date") == F.lit(latest)).select("user_id").distinct()
     last_seen = valid.groupBy("user_id").agg(F.max("snapshot_date").alias("last_seen"))
     current = history.current_rows(merged_history(spark, tables))
     return (
-        current.join(in_latest, "user_id", "left_anti")
-        .join(last_seen, "user_id", "left")
+        current.join(last_seen, "user_id", "left")
+        .where(F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(latest)))
         .select("user_id", "last_seen", F.col("valid_from").alias("current_valid_from"))
     )
 
