@@ -31,6 +31,9 @@ KEY_BITS = DIMENSION_BITS + TEXT_BITS + ID_BITS
 #: Bits of the key that one pass settles.
 PASS_BITS = 14
 
+#: Parts that the copies of one text are dealt to where they meet their group's place.
+COPIES_APART = 16
+
 #: Rows that one task numbers within a shard, about.
 NUMBERED_TOGETHER = 200_000
 
@@ -67,12 +70,25 @@ def _points(documents: DataFrame) -> DataFrame:
 
 
 def _placed_by_group(points: DataFrame) -> DataFrame:
-    """The points with the place that their group of equal texts has in every dimension."""
-    groups = points.groupBy(F.col("text_crc32").alias("of_text"), F.col("size").alias("of_size")).agg(
-        F.min("place").alias("group")
+    """The points with the place that their group of equal texts has in every dimension.
+
+    Only texts with copies need the join. A group's copies are dealt to several parts, so
+    that one text in a large share of all rows doesn't make one long task.
+    """
+    groups = (
+        points.groupBy(F.col("text_crc32").alias("of_text"), F.col("size").alias("of_size"))
+        .agg(F.min("place").alias("group"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(COPIES_APART - 1))))
+    )
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPIES_APART)).cast("int")
+    same = (
+        (F.col("text_crc32") == F.col("of_text")) & (F.col("size") == F.col("of_size")) & (F.col("part") == F.col("of_part"))
+    )
+    placed = points.withColumn("part", part).join(groups, same, "left")
+    return placed.select("doc_id", "size", "text_crc32", F.coalesce("group", "place").alias("at")).select(
+        "doc_id", "size", "text_crc32", "at.*"
     )
-    same = (F.col("text_crc32") == F.col("of_text")) & (F.col("size") == F.col("of_size"))
-    return points.join(groups, same).select("doc_id", "size", "text_crc32", "group.*")
 
 
 def _scaled(points: DataFrame) -> DataFrame:
