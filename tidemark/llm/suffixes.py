@@ -9,7 +9,8 @@ string of a given length exactly if their suffixes, cut to that length, end up e
   by their first bytes, then the groups that are still together with blind tries, which
   compare a suffix with one leader and branch where it first differs.
 
-Texts that occur as a whole more than once take part once.
+Strings of bytes that occur as a whole more than once take part once. A seed that is still
+at too many places for one task is divided: its windows are dealt out by their own hashes.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import free_name
 from tidemark.llm.buffers import BYTE_VALUES, Stretches, blocks, text_bytes, text_slices, whole_groups
+from tidemark.session import shared_root
 
 #: Bytes of the stretch by which a window chooses its block.
 SEED = 64
@@ -31,6 +33,8 @@ SEED = 64
 _WORD, _SHALLOW = 8, 2
 #: Bytes of blocks that a task sorts together, if no single seed has more.
 SORTED_TOGETHER = 8_000_000
+#: Places of one seed whose strings a task can hold: as many bytes again, at most.
+CROWD = 10_000
 
 
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -91,53 +95,87 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def _sort_blocks(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Spans of the blocks' texts that lie in repeated windows. All blocks of a seed are here."""
-    strings = rows.column("bytes").combine_chunks().dictionary_encode()
-    code = strings.indices.to_numpy()
-    copies = np.bincount(code)
-    seed = np.zeros(len(copies), dtype=np.int64)
-    seed[code] = rows.column("seed").to_numpy()
-    # A seed with one string needs no sorting, however often the string occurs.
-    _, of_seed, strings_of = np.unique(seed, return_inverse=True, return_counts=True)
-    sorting = np.flatnonzero(strings_of[of_seed] > 1)
-    data, bounds = text_bytes(strings.dictionary)
+def _sort_strings(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """Runs of bytes in repeated windows of each string. All strings of a seed are here."""
+    data, bounds = text_bytes(rows.column("bytes").combine_chunks())
     widths = np.diff(bounds) - length + 1
-    firsts = np.append(0, np.cumsum(widths))
-    marks = np.repeat(copies > 1, widths)
-    counts = widths[sorting]
-    within = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-    found = equal_suffixes(data, np.repeat(bounds[sorting], counts) + within, length)
-    marks[np.repeat(firsts[sorting], counts) + within] |= found
+    row, within = _counted(widths)
     # Runs of repeated starts, never across two strings.
-    spaced = np.zeros(len(marks) + len(widths), dtype=bool)
-    spaced[np.arange(len(marks)) + np.repeat(np.arange(len(widths)), widths)] = marks
-    begin, end = _runs(spaced)
-    owner = np.searchsorted(firsts + np.arange(len(firsts)), begin, side="right") - 1
-    begin, end = begin - firsts[owner] - owner, end - firsts[owner] - owner
-    # Every block with a string gets that string's runs.
-    per = np.bincount(owner, minlength=len(widths))
-    run_at = np.cumsum(per) - per
-    times = per[code]
-    row = np.repeat(np.arange(len(code)), times)
-    run = np.repeat(run_at[code], times) + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
-    at = rows.column("first").to_numpy()[row]
+    marks = np.zeros(len(row) + len(widths), dtype=bool)
+    marks[np.arange(len(row)) + row] = equal_suffixes(data, bounds[row] + within, length)
+    begin, end = _runs(marks)
+    firsts = np.cumsum(widths + 1) - widths - 1
+    owner = np.searchsorted(firsts, begin, side="right") - 1
     return pa.record_batch(
         [
-            pa.array(rows.column("version").to_numpy()[row]),
-            pa.array((at + begin[run]).astype(np.int32)),
-            pa.array((at + end[run] - 1 + length).astype(np.int32)),
+            pa.array(rows.column("seed").to_numpy()[owner]),
+            pa.array(rows.column("block").to_numpy()[owner]),
+            pa.array((begin - firsts[owner]).astype(np.int32)),
+            pa.array((end - firsts[owner] - 1 + length).astype(np.int32)),
         ],
-        names=["version", "begin", "end"],
+        names=["seed", "block", "begin", "end"],
     )
 
 
-def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
+def _counted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and 0, 1, 2, ... within it."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _chosen_blocks(rows: pa.RecordBatch) -> tuple[np.ndarray, pa.StructArray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, their listed blocks, where these begin and how many windows they have."""
+    data, bounds = text_bytes(rows.column("text"))
+    lists = rows.column("blocks")
+    listed, (row, _) = lists.flatten(), _counted(np.diff(lists.offsets.to_numpy()))
+    return data, listed, bounds[row] + listed.field("first").to_numpy(), listed.field("count").to_numpy()
+
+
+def _windows_by_hash(texts: DataFrame, length: int) -> DataFrame:
+    """Runs as :func:`_sort_strings` finds them, for seeds with too many strings for one task.
+
+    Each window is dealt out by its own hash, so that nothing is gathered per seed.
+    """
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch, most=250_000):
+                data, listed, begin, count = _chosen_blocks(rows)
+                row, offset = _counted(count)
+                at = begin[row] + offset
+                window = Stretches(BYTE_VALUES[data]).hash(at, at + length)
+                yield pa.record_batch(
+                    [
+                        pa.array(listed.field("seed").to_numpy()[row]),
+                        pa.array(listed.field("block").to_numpy()[row]),
+                        pa.array(offset.astype(np.int32)), pa.array(window.view(np.int64)),
+                    ],
+                    names=["seed", "block", "offset", "window"],
+                )
+
+    hashed = texts.mapInArrow(windows, "seed long, block long, offset int, window long")
+    # A block has no window twice: they would have the seed at the same place.
+    again = (
+        hashed.groupBy("seed", "window").agg(F.min("block").alias("a"), F.max("block").alias("b"))
+        .where("a != b").select("seed", "window")
+    )
+    in_block = Window.partitionBy("seed", "block").orderBy("offset")
+    return (
+        hashed.join(again, ["seed", "window"])
+        .withColumn("run", F.col("offset") - F.row_number().over(in_block))
+        .groupBy("seed", "block", "run").agg(F.min("offset").alias("begin"), (F.max("offset") + length).alias("end"))
+        .drop("run")
+    )
+
+
+def repeated_spans(documents: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
     """Spans of bytes in strings of ``length`` bytes that occur more than once.
 
     One row per different text with such spans: version (the text's hash) and spans, an
-    array of begin and end. Spans may touch or overlap.
+    array of begin and end. Spans may touch or overlap. Seeds at more than ``crowd`` places
+    are divided among tasks; the result is the same.
     """
+    shared_root(documents.sparkSession)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,66 +188,83 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                 yield pa.record_batch(
                     [
                         pa.array(seed.view(np.int64)),
+                        pa.array(stretches.hash(first, first + count + length - 1).view(np.int64)),
                         pa.array(rows.column("version").to_numpy()[row]),
                         pa.array((first - bounds[row]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
                         pa.array(rows.column("copy").to_numpy()[row]),
                     ],
-                    names=["seed", "version", "first", "count", "copy"],
+                    names=["seed", "block", "version", "first", "count", "copy"],
                 )
 
     # Of equal texts, the one with the lowest hash of its id stands for all.
     copy = F.xxhash64("doc_id")
     chosen = texts.select("text", "version", copy.alias("copy")).mapInArrow(
-        choose, "seed long, version long, first int, count int, copy long"
+        choose, "seed long, block long, version long, first int, count int, copy long"
     )
     place = F.xxhash64("version", "first")
     seeds = (
-        chosen.groupBy("seed").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-        .where("a != b").select("seed")
+        chosen.groupBy("seed").agg(
+            F.min(place).alias("a"), F.max(place).alias("b"),
+            (F.min("block") != F.max("block")).alias("differ"), (F.count("*") > crowd).alias("crowded"),
+        )
+        .where("a != b").select("seed", "differ", "crowded")
     )
-    wanted = (
-        chosen.join(seeds, "seed").groupBy("version")
-        .agg(F.collect_set(F.struct("first", "count", "seed")).alias("blocks"), F.min("copy").alias("copy"))
+    places = (
+        chosen.join(seeds, "seed").groupBy("version", "first")
+        .agg(*(F.min(c).alias(c) for c in ("seed", "block", "count", "copy", "differ", "crowded")))
+        .checkpoint()
     )
+    # Each different string once. Where a seed has only one, there is nothing to compare.
+    strings = places.groupBy("seed", "block", "differ", "crowded").agg(
+        F.min(F.struct("version", "first", "count", "copy")).alias("shown"), F.count("*").alias("n")
+    )
+
+    def with_text(crowded: bool) -> DataFrame:
+        wanted = (
+            strings.where(F.col("differ") & (F.col("crowded") == crowded))
+            .select("shown.*", "seed", "block").groupBy("version")
+            .agg(F.collect_list(F.struct("first", "count", "seed", "block")).alias("blocks"), F.min("copy").alias("copy"))
+        )
+        # "At most" the lowest hash is that one, without making it a key of the join: the
+        # joins with texts can then share one shuffle of them.
+        return texts.join(wanted, "version").where(copy <= F.col("copy")).select("text", "blocks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, most=1_000_000):
-                data, bounds = text_bytes(rows.column("text"))
-                lists = rows.column("blocks")
-                parts, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                first, count = (parts.field(i).to_numpy() for i in (0, 1))
-                begin = bounds[row] + first
+                data, listed, begin, count = _chosen_blocks(rows)
                 raw = data.tobytes()
-                strings = [raw[a:b] for a, b in zip(begin.tolist(), (begin + count + length - 1).tolist(), strict=True)]
+                parts = [raw[a:b] for a, b in zip(begin.tolist(), (begin + count + length - 1).tolist(), strict=True)]
                 yield pa.record_batch(
-                    [parts.field(2), pa.array(rows.column("version").to_numpy()[row]), parts.field(0), pa.array(strings, pa.binary())],
-                    names=["seed", "version", "first", "bytes"],
+                    [listed.field("seed"), listed.field("block"), pa.array(parts, pa.binary())],
+                    names=["seed", "block", "bytes"],
                 )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "seed", SORTED_TOGETHER):
-            yield _sort_blocks(rows, length)
-
-    # "At most" the lowest hash is that one, without making it a key of the join: this join
-    # and the last one can then share one shuffle of the texts.
-    strings = texts.join(wanted, "version").where(copy <= F.col("copy")).select(
-        "version", "text", "blocks"
-    ).mapInArrow(
-        cut, "seed long, version long, first int, bytes binary"
+            yield _sort_strings(rows, length)
+
+    runs = (
+        with_text(crowded=False).mapInArrow(cut, "seed long, block long, bytes binary")
+        .repartition("seed").sortWithinPartitions("seed")
+        .mapInArrow(sort, "seed long, block long, begin int, end int")
+        .unionByName(_windows_by_hash(with_text(crowded=True), length))
+        .unionByName(
+            strings.where("n > 1").select(
+                "seed", "block", F.lit(0).alias("begin"), (F.col("shown.count") + (length - 1)).alias("end")
+            )
+        )
     )
-    spans = (
-        strings.repartition("seed").sortWithinPartitions("seed")
-        .mapInArrow(sort, "version long, begin int, end int")
+    spans = places.join(runs, ["seed", "block"]).select(
+        "version", (F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end")).alias("end")
     )
     whole = (
         texts.groupBy("version").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
         .where(f"n > 1 and end >= {length}").select("version", F.lit(0).alias("begin"), "end")
     )
     return spans.unionByName(whole).groupBy("version").agg(
-        F.collect_list(F.struct("begin", "end")).alias("spans")
+        F.collect_set(F.struct("begin", "end")).alias("spans")
     )
 
 
