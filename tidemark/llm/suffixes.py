@@ -31,10 +31,11 @@ from tidemark.session import shared_root
 SEED = 64
 #: Bytes per comparison, and comparisons of the shallow sort.
 _WORD, _SHALLOW = 8, 2
-#: Bytes of blocks that a task sorts together, if no single seed has more.
-SORTED_TOGETHER = 8_000_000
-#: Places of one seed whose strings a task can hold: as many bytes again, at most.
-CROWD = 10_000
+#: Bytes of strings that a task sorts together, if no single seed has more. Sorting takes
+#: some hundred bytes of memory for each.
+SORTED_TOGETHER = 3_000_000
+#: Places of one seed whose strings a task can hold: about as many bytes again, at most.
+CROWD = 5_000
 
 
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -242,7 +243,8 @@ def repeated_spans(documents: DataFrame, length: int = 400, crowd: int = CROWD)
                 )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "seed", SORTED_TOGETHER):
+        slices = (rows for batch in batches for rows in text_slices(batch, "bytes", SORTED_TOGETHER // 4))
+        for rows in whole_groups(slices, "seed", SORTED_TOGETHER):
             yield _sort_strings(rows, length)
 
     runs = (
