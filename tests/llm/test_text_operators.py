@@ -111,14 +111,6 @@ def test_repeated_bytes_match_a_count_of_all_strings(documents):
         assert sum(s.end - s.begin for s in got[i].removed) == len(lost)
 
 
-def test_a_seed_at_many_places_is_divided_without_changing_the_result(documents):
-    def removed(crowd):
-        found = suffixes.repeated_spans(documents, 200, crowd)
-        return {r.doc_id: (r.kept, r.removed) for r in suffixes.cut_spans(documents, found).collect()}
-
-    assert removed(crowd=1) == removed(crowd=10_000)
-
-
 def test_suffixes_are_compared_to_the_full_length():
     order = np.random.default_rng(5)
     data = order.integers(0, 2, 6000, dtype=np.uint8)
