@@ -86,6 +86,28 @@ def test_near_duplicates_match_all_pairs(documents):
     assert [got[i].kept for i in range(len(sets))] == [i == g for i, g in enumerate(group)]
 
 
+@pytest.mark.parametrize(("shingle", "size", "edits"), [(5, 200, 4), (2, 100, 5)])
+def test_copies_with_edits_of_their_own_join_their_original(spark, shingle, size, edits):
+    """Each copy is like the original only; the texts are made up."""
+    original, order = invented(40, size, "abcdefghijklmnop"), random.Random(41)
+    made = [original]
+    for i in range(2000):
+        copy = list(original)
+        for p in order.sample(range(size), edits):
+            copy[p] = f"edit{i}x{p}"
+        made.append(copy)
+    sets = [{tuple(w[p : p + shingle]) for p in range(size - shingle + 1)} for w in made]
+    counts = collections.Counter(x for found in sets for x in found)
+    shared = np.array([[x in found for x, n in counts.items() if n > 1] for found in sets], dtype=np.float32)
+    common, sizes = shared @ shared.T, np.array([len(found) for found in sets])
+    alike = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    # All pairs: the original is like every copy, so that all are one group.
+    assert alike[0].all() and alike[1:, 1:].sum() < 2 * len(made)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)], "doc_id long, text string")
+    got = by_id(near_duplicates.group_near_duplicates(docs, near_duplicates.Similarity(shingle=shingle)))
+    assert {got[i].component_id for i in range(len(made))} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(200)]
     star = [(1000, 1001 + i) for i in range(300)]

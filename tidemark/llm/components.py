@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import shared_root
+from tidemark.session import shared_root, work_folder
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The table, written and read again, with its true size.
+
+    A checkpoint keeps the planner's estimate, which is the product of all joined tables. In
+    a loop its digits multiply with each round, until planning takes longer than the work.
+    """
+    path = work_folder(frame.sparkSession, "links")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     components mean connected nodes. Null ends are ignored, and so are loops.
     """
     shared_root(links.sparkSession)
-    edges = links.where("a != b").select("a", "b").distinct().checkpoint()
+    edges = links.where("a != b").select("a", "b").distinct()
+    edges = stored(edges)
     joined: DataFrame | None = None
     turn = 0
     while not edges.isEmpty():
@@ -33,10 +45,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         own = F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), F.col("node").alias("to"))
         step = near.select("node", F.least("low", own)["to"].alias("to")).checkpoint()
         of_a, of_b = step.toDF("a", "to_a"), step.toDF("b", "to_b")
-        edges = (
+        edges = stored(
             edges.join(of_a, "a").join(of_b, "b").where("to_a != to_b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-            .distinct().checkpoint()
+            .distinct()
         )
         if joined is None:
             joined = step.toDF("node", "component")
@@ -44,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             onward = step.toDF("component", "to")
             joined = joined.join(onward, "component", "left").select(
                 "node", F.coalesce("to", "component").alias("component")
-            )
+            ).checkpoint()
     if joined is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return joined

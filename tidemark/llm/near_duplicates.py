@@ -7,8 +7,12 @@ where many documents are alike it is long, elsewhere short, so no depth has to b
 A sketch that travels along drops neighbours that are unlike after all, and every link is
 confirmed on the full sets. Links make groups, of which one document is kept.
 
+Where a group is large, its copies can hide the original from each other: each is like the
+original but not like its neighbours. Documents with many links are therefore also compared
+with everything that shares a few hashes with them in some order, until no link is new.
+
 Documents with equal sets take part once. The number of candidates is at most a constant
-for each document and order, however large a group of copies is.
+for each document, order and repetition, however large a group of copies is.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.buffers import Words, text_slices, window_starts
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import connected_components, stored
 from tidemark.session import shared_root
 
 
@@ -43,6 +48,10 @@ class Similarity:
     #: Hashes in the sketch, and how far its estimate may lie under ``percent``.
     sketch: int = 40
     slack: int = 20
+    #: Hashes that a document shares with a hub in some order to be compared with it, and the
+    #: slack for hubs. These pairs meet in no other way, so fewer may be lost to the sketch.
+    hub_depth: int = 4
+    hub_slack: int = 30
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -101,8 +110,8 @@ def _signatures(documents: DataFrame, how: Similarity) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, how: Similarity) -> DataFrame:
-    """Pairs of nodes (a < b) that are neighbours in some order and look alike."""
+def _ordered(sets: DataFrame, how: Similarity) -> DataFrame:
+    """prefix (the order, then its hashes), node and sketch of every set in every order."""
     width = 2 * how.depth
     # The sketch takes hashes from all over the signature, one byte of each.
     picked = np.linspace(0, how.orders * how.depth - 1, how.sketch).astype(int) * 2 + 1
@@ -119,6 +128,12 @@ def _candidates(sets: DataFrame, how: Similarity) -> DataFrame:
                     names=["prefix", "node", "sketch"],
                 )
 
+    return sets.select("node", "signature").mapInArrow(orders, "prefix binary, node binary, sketch binary")
+
+
+def _candidates(sets: DataFrame, how: Similarity) -> DataFrame:
+    """Pairs of nodes (a < b) that are neighbours in some order and look alike."""
+
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -161,12 +176,109 @@ def _candidates(sets: DataFrame, how: Similarity) -> DataFrame:
     # Rows that agree in the prefix are told apart by their node, so that a dense region is
     # spread over tasks. Neighbours that a border between tasks parts meet in other orders.
     return (
-        sets.select("node", "signature").mapInArrow(orders, "prefix binary, node binary, sketch binary")
-        .repartitionByRange("prefix", "node").sortWithinPartitions("prefix", "node")
+        _ordered(sets, how).repartitionByRange("prefix", "node").sortWithinPartitions("prefix", "node")
         .mapInArrow(neighbours, "a binary, b binary").distinct()
     )
 
 
+def _small(frame: DataFrame) -> DataFrame:
+    """The checkpointed table, sent to all executors in a join if it has few rows."""
+    return F.broadcast(frame) if frame.count() <= 200_000 else frame
+
+
+def _hubs(
+    links: DataFrame, sets: DataFrame, groups: DataFrame, used: DataFrame | None, how: Similarity
+) -> DataFrame:
+    """The node with the most links for each key (an order and its first hashes), if not used yet.
+
+    A node with fewer links than it has neighbours in one order has no crowd around it.
+    """
+    degrees = (
+        links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        .where(F.col("degree") >= 2 * how.reach)
+    )
+    keyed = _ordered(sets.join(degrees, "node", "left_semi"), how).join(degrees, "node")
+    keyed = keyed.withColumn("key", F.substring("prefix", 1, 1 + 2 * how.hub_depth))
+    if used is not None:
+        keyed = keyed.join(used.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")
+    best = F.max(F.struct("degree", "node", "sketch")).alias("best")
+    return keyed.groupBy("key").agg(best).select(
+        "key", F.col("best.node").alias("hub"), F.col("best.sketch").alias("hub_sketch")
+    ).join(groups.toDF("hub", "hub_component"), "hub")
+
+
+def _around(hubs: DataFrame, sets: DataFrame, groups: DataFrame, how: Similarity) -> DataFrame:
+    """Pairs (a < b) of a hub and a node with its key that look alike and are in two groups so far."""
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                one, other = (
+                    np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                    for c in ("sketch", "hub_sketch")
+                )
+                near = 100 * (one == other).mean(axis=1) >= how.percent - how.hub_slack
+                batch = batch.filter(pa.array(near))
+                node, hub = batch.column("node"), batch.column("hub")
+                lower = pc.less(node, hub)
+                yield pa.record_batch(
+                    [pc.if_else(lower, node, hub), pc.if_else(lower, hub, node), node, batch.column("hub_component")],
+                    names=["a", "b", "node", "hub_component"],
+                )
+
+    members = _ordered(sets, how).select(
+        F.substring("prefix", 1, 1 + 2 * how.hub_depth).alias("key"), "node", "sketch"
+    )
+    pairs = (
+        members.join(_small(hubs), "key").where("node != hub")
+        .select("node", "sketch", "hub", "hub_sketch", "hub_component")
+        .mapInArrow(alike, "a binary, b binary, node binary, hub_component binary").distinct()
+    )
+    return (
+        pairs.join(groups, "node", "left").where("component is null or component != hub_component")
+        .select("a", "b").distinct()
+    )
+
+
+def _shown_texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and text: one document shows the set of each node."""
+    shown = (
+        nodes.join(sets, "node").select("node", F.col("shown.doc_id").alias("shown_id"), "shown.version").checkpoint()
+    )
+    return (
+        documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(_small(shown), "version")
+        .where(F.col("doc_id").eqNullSafe(F.col("shown_id")))
+        .select("node", "text").dropDuplicates(["node"]).checkpoint()
+    )
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _linked(documents: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
+    """node and component of every node that has a near duplicate."""
+    pairs = _candidates(sets, how).checkpoint()
+    texts = _shown_texts(documents, sets, _ends(pairs))
+    links = stored(_confirmed(pairs, texts, how))
+    groups = connected_components(links)
+    used = None
+    while True:
+        hubs = _hubs(links, sets, groups, used, how).checkpoint()
+        if hubs.isEmpty():
+            return groups
+        pairs = _around(hubs, sets, groups, how).checkpoint()
+        unseen = _ends(pairs).join(texts, "node", "left_anti").checkpoint()
+        if not unseen.isEmpty():
+            texts = texts.unionByName(_shown_texts(documents, sets, unseen))
+        found = stored(_confirmed(pairs, texts, how))
+        if found.isEmpty():
+            return groups
+        links = links.unionByName(found)
+        groups = connected_components(links)
+        used = hubs if used is None else used.unionByName(hubs)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """The pairs whose full shingle sets are similar enough. ``texts`` has node and text."""
 
@@ -208,16 +320,7 @@ def group_near_duplicates(documents: DataFrame, how: Similarity = Similarity())
             F.min(F.struct("doc_id", "version")).alias("shown"),
         )
     )
-    pairs = _candidates(sets, how).checkpoint()
-    # One document shows the set of each node that has a candidate.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    shown = ends.join(sets, "node").select("node", F.col("shown.doc_id").alias("shown_id"), "shown.version")
-    texts = (
-        documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(shown, "version")
-        .where(F.col("doc_id").eqNullSafe(F.col("shown_id")))
-        .select("node", "text").dropDuplicates(["node"]).checkpoint()
-    )
-    groups = connected_components(_confirmed(pairs, texts, how))
+    groups = _linked(documents, sets, how)
     named = (
         sets.select("node", "low").join(groups, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
