@@ -6,7 +6,6 @@ Texts are handled as the UTF-8 bytes that Arrow holds, all texts of a slice at o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,27 +32,35 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    powers = []
-    for base in (_BASE, _INVERSE):
-        row = np.full(1 << bits, base, dtype=np.uint64)
-        row[0] = 1
-        powers.append(np.multiply.accumulate(row))
-    return powers[0], powers[1]
+def _powers(base: int, count: int) -> np.ndarray:
+    row = np.full(count, base, dtype=np.uint64)
+    row[0] = 1
+    return np.multiply.accumulate(row)
+
+
+#: Powers of the base and of its inverse in two short tables each: exponents up to _LOW, and
+#: multiples of it. Their products give any power without a table as long as the texts.
+_LOW = 1 << 12
+_UP, _DOWN = (_powers(x, _LOW) for x in (_BASE, _INVERSE))
+_BIG_DOWN = pow(_INVERSE, _LOW, 2**64)
 
 
 class Stretches:
     """Hashes of any stretch of a sequence of 64-bit values, in constant time each."""
 
     def __init__(self, values: np.ndarray):
-        self.up, self.down = _powers(max(16, int(len(values)).bit_length()))
-        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * self.up[: len(values)], out=self.sums[1:])
+        size = len(values)
+        blocks = size // _LOW + 1
+        up = np.outer(_powers(pow(_BASE, _LOW, 2**64), blocks), _UP).ravel()[:size]
+        up *= values
+        self.sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(up, out=self.sums[1:])
+        self.down = _powers(_BIG_DOWN, blocks)
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         length = (ends - starts).astype(np.uint64)
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + length)
+        back = self.down[starts // _LOW] * _DOWN[starts % _LOW]
+        return mix((self.sums[ends] - self.sums[starts]) * back + length)
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
@@ -97,8 +104,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of a slice of texts: their bytes' bounds, hashes, and the first word of each text."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False, plain: bool = False):
-        """``lower`` ignores the case of A-Z, ``plain`` also takes ASCII punctuation for white space."""
+    def __init__(self, texts: pa.Array, lower: bool = False, plain: bool = False, letters: bool = False):
+        """``lower`` ignores the case of A-Z, ``plain`` also takes ASCII punctuation for white space.
+
+        ``letters`` keeps the hashes of the bytes, for stretches within words.
+        """
         self.data, self.bounds = text_bytes(texts)
         data = _PLAIN[self.data] if plain else _LOWER[self.data] if lower else self.data
         solid = ~_SPACE[data]
@@ -110,7 +120,9 @@ class Words:
         ends[inner - 1] = solid[inner - 1]
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.starts, self.bounds)
-        self.hashes = Stretches(BYTE_VALUES[data]).hash(self.starts, self.ends)
+        within = Stretches(BYTE_VALUES[data])
+        self.letters = within if letters else None
+        self.hashes = within.hash(self.starts, self.ends)
         self.stretches = Stretches(self.hashes)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     bpe,
     decontamination,
+    infilling,
     language,
     licenses,
     near_duplicates,
     passages,
+    periodic,
     quality,
     sharding,
     suffixes,
+    toxicity,
     url_templates,
 )
 from tidemark.session import share_library
@@ -115,3 +118,41 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """The number of periodic runs in each text, its longest one, and digests of all runs and of the text without them."""
+    found = periodic.find_periodic_runs(documents)
+    # Of equally long runs the first one counts, then the one with the smaller period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", (-F.col("longest.col2")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256",
+    )
+
+
+def infilling_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents: form, cuts, and digests of the example and of the text restored from it."""
+    examples = infilling.infilling_examples(read(spark, folder, "documents"))
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return examples.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_toxicity(documents, read(spark, folder, "labels").where(~held_out))
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"),
+    )
