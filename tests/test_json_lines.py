@@ -71,3 +71,31 @@ def test_only_one_strict_object_per_line_is_read(spark):
     got = parse_lines(df, ["user_id"]).collect()
     assert [r._corrupt_record for r in got] == [*bad, None, None, None]
     assert [r.user_id for r in got] == [None] * len(bad) + list(good.values())
+
+
+def test_numbers_keep_their_spelling_at_any_depth(spark):
+    """Made-up values whose digits a double cannot hold, next to strings that look like numbers."""
+    values = {
+        '{"x" : 12345678901234567890.12345, "a":[1.50, -0, 1E+400,{"y":0.1000}]}':
+            '{"x":12345678901234567890.12345,"a":[1.50,-0,1E+400,{"y":0.1000}]}',
+        "1.50": "1.50", "-0.0": "-0.0", "1e5": "1e5",
+        '"a, 5.10 and \\\\\\" : 7.0, \\\\\\\\"': 'a, 5.10 and \\" : 7.0, \\\\',
+        '[ "1.0" , 2.0 ]': '["1.0",2.0]', "[]": "[]", "true": "true",
+    }
+    values = {k.replace('\\\\\\"', '\\"').replace("\\\\\\\\", "\\\\"): v for k, v in values.items()}
+    long = ", 1.0 \\\"" * 4000
+    lines = [f'{{"user_id": {v}, "ms_played":7.10}}' for v in values] + [f'{{"user_id":"{long}","ms_played":7.10}}']
+    got = parse_lines(spark.createDataFrame([(x,) for x in lines], "line string"), ["user_id", "ms_played"]).collect()
+    assert [r._corrupt_record for r in got] == [None] * len(lines)
+    assert {r.ms_played for r in got} == {"7.10"}
+    import json
+
+    want = [json.loads(k) if k.startswith('"') else v for k, v in values.items()] + [json.loads(f'"{long}"')]
+    assert [r.user_id for r in got] == want
+
+
+def test_broken_numbers_stay_corrupt(spark):
+    """Made-up lines that only look like JSON because of their numbers."""
+    bad = ['{"user_id":01}', '{"user_id":1.}', '{"user_id":.5}', '{"user_id":+5}', '{5:1}', '{"user_id":1 2}', '{"user_id":1.5.2}', '{"user_id":--1}', "7"]
+    got = parse_lines(spark.createDataFrame([(x,) for x in bad], "line string"), ["user_id"]).collect()
+    assert [r._corrupt_record for r in got] == bad

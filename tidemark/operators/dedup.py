@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.spec import PLAYS, USERS
+from tidemark.spec import PLAYS, USERS, TableSpec
 
 _RANK = "__rank"
 
@@ -30,34 +30,31 @@ def keep_first(df: DataFrame, group: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def event_order(scope: Sequence[str] = ()) -> list[Column]:
-    """Survivor order of plays: earliest record time, smallest duration, then
-    ``scope`` columns and the raw payload, all ascending with nulls last."""
-    return (
-        [nulls_last("created_at_c"), nulls_last("ms_played_c")]
-        + [nulls_last(c) for c in scope]
-        + [nulls_last(c) for c in PLAYS.tie_breakers]
-    )
+def event_order(scope: Sequence[str] = (), spec: TableSpec = PLAYS) -> list[Column]:
+    """Survivor order of events: the spec's leading columns (for plays the earliest record
+    time, then the smallest duration), then ``scope`` columns and the spec's
+    tie-breakers, all ascending with nulls last."""
+    return [nulls_last(c) for c in (*spec.leading, *scope, *spec.tie_breakers)]
 
 
-def event_order_key(scope: Sequence[str] = ()) -> Column:
+def event_order_key(scope: Sequence[str] = (), spec: TableSpec = PLAYS) -> Column:
     """The survivor order of :func:`event_order` as one sortable struct, for
     ``min_by`` in an aggregate: each step is preceded by its null flag, so
     nulls sort last at every step."""
-    cols = ["created_at_c", "ms_played_c", *scope, *PLAYS.tie_breakers]
+    cols = [*spec.leading, *scope, *spec.tie_breakers]
     return F.struct(*[x for c in cols for x in (F.col(c).isNull(), F.col(c))])
 
 
-def dedup_events(valid: DataFrame, per_snapshot: bool = True) -> DataFrame:
-    """One valid play per ``play_id`` within each snapshot (or across all of them).
+def dedup_events(valid: DataFrame, per_snapshot: bool = True, spec: TableSpec = PLAYS) -> DataFrame:
+    """One valid event per key within each snapshot (or across all of them).
 
-    Within a snapshot the group is ``(snapshot_date, play_id)``, so a record
+    Within a snapshot the group is ``(snapshot_date, key)``, so a record
     re-sent on a later day is kept again there. Across snapshots the earlier
-    snapshot breaks ties after record time and duration.
+    snapshot breaks ties after the leading columns.
     """
     if per_snapshot:
-        return keep_first(valid, ["snapshot_date", PLAYS.key], event_order())
-    return keep_first(valid, [PLAYS.key], event_order(["snapshot_date"]))
+        return keep_first(valid, ["snapshot_date", spec.key], event_order(spec=spec))
+    return keep_first(valid, [spec.key], event_order(["snapshot_date"], spec))
 
 
 def dimension_order(latest: bool = False) -> list[Column]:

@@ -178,6 +178,28 @@ def scd2_merge(stored: DataFrame, incoming: DataFrame, hot: list[str] | None = N
     return close_intervals(dedup_versions(union_versions(stored, incoming), hot), hot)
 
 
+def changed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions of ``after`` that ``before`` lacks or holds with other values.
+
+    ``change`` is ``added``, ``overwritten`` where an attribute differs, or ``relinked`` where
+    only ``valid_to`` or ``is_current`` does. Where a version was last seen does not count.
+    Texts compare exactly and two nulls are equal.
+    """
+    links = ("valid_to", "is_current")
+    old = before.select(
+        F.col(KEY).alias("__key"), F.col("valid_from").alias("__from"),
+        F.struct(*ATTRIBUTES).alias("__attributes"), F.struct(*links).alias("__links"),
+    )
+    same_version = (F.col(KEY) == F.col("__key")) & (F.col("valid_from") == F.col("__from"))
+    change = (
+        F.when(F.col("__key").isNull(), "added")
+        .when(~F.col("__attributes").eqNullSafe(F.struct(*ATTRIBUTES)), "overwritten")
+        .when(~F.col("__links").eqNullSafe(F.struct(*links)), "relinked")
+    )
+    compared = after.join(old, same_version, "left").withColumn("change", change)
+    return compared.where(F.col("change").isNotNull()).select(KEY, "valid_from", "change", *ATTRIBUTES, *links)
+
+
 def tracked_history(
     history: DataFrame, tracked: tuple[str, ...] = TRACKED_ATTRIBUTES, hot: list[str] | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_bigint, timestamp_from_parts, timestamp_parts, utc_date
-from tidemark.spec import PARSED_SUFFIX, PLAYS, PLAYS_SILVER, TableSpec
+from tidemark.spec import PARSED_SUFFIX, PLAYS, TableSpec, event_schema
 
 REASON = "reject_reason"
 REASON_SEPARATOR = ", "
@@ -74,21 +74,21 @@ def ingest_stamp(ingest_time: dt.datetime) -> Column:
     return F.lit(ingest_time).cast("timestamp")
 
 
-def conform_events(valid: DataFrame, ingest_time: dt.datetime) -> DataFrame:
-    """Project typed plays onto the declared Silver schema.
+def conform_events(valid: DataFrame, ingest_time: dt.datetime, spec: TableSpec = PLAYS) -> DataFrame:
+    """Project typed events onto their declared Silver schema.
 
-    Typed values take the raw names; ``event_date`` is the UTC date of
-    ``played_at``, so a late play is dated by when it happened while it stays
+    Typed values take the raw names; ``event_date`` is the UTC date of the feed's
+    event time, so a late event is dated by when it happened while it stays
     in the snapshot it arrived in.
     """
-    typed = {f: F.col(f + PARSED_SUFFIX) for f in PLAYS.timestamps + PLAYS.integers}
+    typed = {f: F.col(f + PARSED_SUFFIX) for f in spec.timestamps + spec.integers}
     exprs = []
-    for field in PLAYS_SILVER:
+    for field in event_schema(spec):
         name = field.name
         if name in typed:
             c = typed[name]
         elif name == "event_date":
-            c = utc_date(F.col("played_at_c"))
+            c = utc_date(F.col(spec.event_time + PARSED_SUFFIX))
         elif name == "ingested_at":
             c = ingest_stamp(ingest_time)
         else:

@@ -6,6 +6,9 @@ history and replaces the history by staging and swap. Runs may come in any
 order and may repeat: versions are placed by source time, and of two copies of
 one version the one from the later snapshot wins, so the result does not
 depend on how the snapshots were grouped into runs.
+
+A store can also keep every extract's own copy of the versions it brought. A faulty extract
+can then be taken back out of the history, as if it had never arrived.
 """
 
 from __future__ import annotations
@@ -15,8 +18,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.dedup import dedup_dimension
+from tidemark.operators import history as versions
 from tidemark.operators.history import incoming_versions, scd2_merge
 from tidemark.operators.quality import (
     quarantine_rows,
@@ -25,16 +31,19 @@ from tidemark.operators.quality import (
     validate,
     version_timestamp,
 )
+from tidemark.plans.erased import without_erased
 from tidemark.plans.events import snapshot_dates
 from tidemark.plans.landing import LineSource, land
 from tidemark.plans.store import Store
 from tidemark.session import RunContext, use_utc
 from tidemark.sources import fs, sinks
-from tidemark.sources.sinks import overwrite_snapshots, recover_table
+from tidemark.sources.sinks import clear_snapshots, overwrite_snapshots, recover_table
 from tidemark.sources.tables import read_or_empty, read_partitioned, read_table, snapshots_scan
 from tidemark.spec import CORRUPT_RECORD, USERS, USERS_HISTORY, quarantine_schema
 
 TABLE = USERS.name
+#: A version as an extract brought it.
+COPY = T.StructType([USERS_HISTORY[c] for c in versions.VERSION_COLUMNS])
 
 
 @dataclass(frozen=True)
@@ -89,6 +98,7 @@ def refine(
     store: Store,
     dates: Iterable[dt.date | str] | None = None,
     ctx: RunContext | None = None,
+    retractable: bool = False,
 ) -> DataFrame:
     """One run: merge the extracts of ``dates`` into the stored history.
 
@@ -96,13 +106,26 @@ def refine(
     staging folder before the live one is set aside and replaced, so a failed
     run leaves the old history readable and complete. Rejected rows go to the
     quarantine partitions of the processed snapshots. Returns the history.
+
+    With ``retractable`` the store begins to keep each extract's copies, which every
+    later run carries on; the history so far becomes what nobody can take back. Users whose
+    data was erased from the store stay out of it.
     """
     use_utc(spark)
     ctx = ctx or RunContext()
     dates = snapshot_dates(raw) if dates is None else sorted({str(d) for d in dates})
     # Two scans: the quarantine pass is a filter without a shuffle, which costs less
     # than keeping the whole labelled feed between the writes.
-    plan = plan_merge(snapshots_scan(raw, dates), read_history(spark, store), ctx)
+    extracts = without_erased(snapshots_scan(raw, dates), store, USERS)
+    stored = read_history(spark, store)
+    plan = plan_merge(extracts, stored, ctx)
+    if retractable or fs.is_written(spark, first_copies(store)):
+        if not fs.is_written(spark, first_copies(store)):
+            stored.select(*COPY.fieldNames()).write.mode("overwrite").parquet(first_copies(store))
+        brought = incoming_versions(valid_versions(extracts), ctx.ingest_time)
+        overwrite_snapshots(brought, extract_copies(store), dates, COPY)
+        brought = snapshots_scan(read_partitioned(spark, extract_copies(store), COPY), dates)
+        plan = DimensionPlan(scd2_merge(stored, brought), plan.quarantine)
     sinks.replace_table(plan.history, history_path(store), USERS_HISTORY, ctx.run_id)
     with_corrupt = CORRUPT_RECORD in raw.columns
     overwrite_snapshots(
@@ -111,6 +134,71 @@ def refine(
     return read_history(spark, store)
 
 
+def first_copies(store: Store) -> str:
+    """The versions that the history held before extracts' copies were kept."""
+    return store.copies(f"{TABLE}-before")
+
+
+def extract_copies(store: Store) -> str:
+    return store.copies(TABLE)
+
+
+def retract(
+    spark: SparkSession, store: Store, dates: Iterable[dt.date | str], ctx: RunContext | None = None
+) -> DataFrame:
+    """Take the extracts of ``dates`` back out of the history and return it.
+
+    Only versions whose latest copy came from one of them can differ. Each gets back its
+    latest remaining copy, or goes if there is none, and its neighbours are linked again. The
+    history is replaced first, then the extracts' copies and quarantined rows are cleared, so a
+    run that stops in between can be repeated. A date without an extract changes nothing, and
+    merging an extract again brings its versions back.
+    """
+    use_utc(spark)
+    ctx = ctx or RunContext()
+    dates = sorted({str(d) for d in dates})
+    if not fs.is_written(spark, first_copies(store)):
+        raise ValueError("the store keeps no extracts' copies; refine it with retractable=True first")
+    from_faulty = F.coalesce(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in dates]), F.lit(False))
+    stored = read_history(spark, store)
+    touched = stored.where(from_faulty).select(versions.KEY, "valid_from")
+    before = read_table(spark, first_copies(store), COPY)
+    remaining = read_or_empty_copies(spark, store).where(~from_faulty)
+    restored = versions.dedup_versions(
+        versions.union_versions(before, remaining).join(touched, [versions.KEY, "valid_from"], "left_semi")
+    )
+    untouched = stored.where(~from_faulty).select(*COPY.fieldNames())
+    history = versions.close_intervals(untouched.unionByName(restored))
+    sinks.replace_table(history, history_path(store), USERS_HISTORY, ctx.run_id)
+    clear_snapshots(spark, extract_copies(store), dates, COPY)
+    clear_quarantine(spark, store, dates)
+    return read_history(spark, store)
+
+
+def read_or_empty_copies(spark: SparkSession, store: Store) -> DataFrame:
+    if fs.list_names(spark, extract_copies(store)):
+        return read_partitioned(spark, extract_copies(store), COPY)
+    return spark.createDataFrame([], COPY)
+
+
+def clear_quarantine(spark: SparkSession, store: Store, dates: Iterable[dt.date | str]) -> None:
+    """Empty the quarantine of the extracts of ``dates``."""
+    clear_snapshots(spark, store.quarantine(TABLE), dates, quarantine_schema(USERS, with_corrupt=True))
+
+
+def publish_changes(
+    before: DataFrame, after: DataFrame, store: Store, ctx: RunContext | None = None
+) -> DataFrame:
+    """Store what a merge added to or changed in a history as a table of its own, one per run.
+
+    A copy of the old history becomes the new one by putting these versions in by key.
+    """
+    ctx = ctx or RunContext()
+    path = f"{store.changes(TABLE)}/{ctx.run_id}"
+    versions.changed_versions(before, after).write.parquet(path)
+    return after.sparkSession.read.parquet(path)
+
+
 def backfill(
     spark: SparkSession,
     raw: DataFrame,

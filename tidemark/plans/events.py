@@ -1,8 +1,9 @@
-"""The play event pipeline: refine raw plays into Silver plus a quarantine.
+"""The event pipeline: refine a feed's raw rows into Silver plus a quarantine.
 
-Refining types the raw text, labels every row with the rules it breaks, sends
-rejected rows to the quarantine, keeps one valid row per ``play_id`` within each
-snapshot and dates each play by when it happened. Each snapshot is a unit of
+The feed is given by its spec; plays are the default. Refining types the raw text,
+labels every row with the rules it breaks, sends rejected rows to the quarantine,
+keeps one valid row per key within each snapshot and dates each event by when it
+happened. Each snapshot is a unit of
 work: a run replaces exactly the Silver and quarantine partitions of the
 snapshots it processed, so re-running any date is idempotent, and one run over
 many snapshots gives what day-by-day runs give.
@@ -25,38 +26,41 @@ from tidemark.operators.quality import (
     split_valid,
     validate,
 )
+from tidemark.plans.erased import without_erased
 from tidemark.plans.landing import LineSource, land
 from tidemark.plans.store import Store
 from tidemark.session import RunContext, new_run_id, use_utc
 from tidemark.sources import fs
 from tidemark.sources.sinks import clear_snapshots, write_snapshots
 from tidemark.sources.tables import read_partitioned, snapshots_scan
-from tidemark.spec import CORRUPT_RECORD, PLAYS, PLAYS_SILVER, quarantine_schema
-
-TABLE = PLAYS.name
+from tidemark.spec import CORRUPT_RECORD, PLAYS, TableSpec, event_schema, quarantine_schema
 
 
 @dataclass(frozen=True)
 class EventPlan:
-    """The two outputs of refining plays, as lazy DataFrames."""
+    """The two outputs of refining events, as lazy DataFrames."""
 
     silver: DataFrame
     quarantine: DataFrame
 
 
-def plan_refine(raw: DataFrame, ctx: RunContext, per_snapshot: bool = True) -> EventPlan:
+def plan_refine(
+    raw: DataFrame, ctx: RunContext, per_snapshot: bool = True, spec: TableSpec = PLAYS
+) -> EventPlan:
     """Build (without running) the Silver and quarantine outputs of ``raw``.
 
     Validation runs before de-duplication, so an invalid copy never displaces a
     valid one; rejected rows are never de-duplicated.
     """
-    return plan_labelled(validate(raw, PLAYS), ctx, per_snapshot)
+    return plan_labelled(validate(raw, spec), ctx, per_snapshot, spec)
 
 
-def plan_labelled(labelled: DataFrame, ctx: RunContext, per_snapshot: bool = True) -> EventPlan:
+def plan_labelled(
+    labelled: DataFrame, ctx: RunContext, per_snapshot: bool = True, spec: TableSpec = PLAYS
+) -> EventPlan:
     """As :func:`plan_refine`, from rows already typed and labelled."""
-    silver = conform_events(dedup_events(split_valid(labelled), per_snapshot), ctx.ingest_time)
-    quarantine = quarantine_rows(split_quarantine(labelled), PLAYS, ctx.ingest_time)
+    silver = conform_events(dedup_events(split_valid(labelled), per_snapshot, spec), ctx.ingest_time, spec)
+    quarantine = quarantine_rows(split_quarantine(labelled), spec, ctx.ingest_time)
     return EventPlan(silver, quarantine)
 
 
@@ -71,38 +75,43 @@ def refine(
     store: Store,
     dates: Iterable[dt.date | str] | None = None,
     ctx: RunContext | None = None,
+    spec: TableSpec = PLAYS,
 ) -> DataFrame:
     """Refine the snapshots ``dates`` of ``raw`` into ``store`` and return Silver.
 
     ``raw`` holds the declared text fields plus ``snapshot_date`` and
     ``source_file``; a table partitioned by ``snapshot_date`` is pruned to the
-    processed partitions. ``dates`` defaults to every snapshot present.
+    processed partitions. ``dates`` defaults to every snapshot present. Users whose
+    data was erased from the store stay out of it.
     """
     use_utc(spark)
     ctx = ctx or RunContext()
     if dates is not None:
         dates = sorted({str(d) for d in dates})
         raw = snapshots_scan(raw, dates)
-    q_schema = quarantine_schema(PLAYS, CORRUPT_RECORD in raw.columns)
+    raw = without_erased(raw, store, spec)
+    q_schema, schema = quarantine_schema(spec, CORRUPT_RECORD in raw.columns), event_schema(spec)
     # Two scans: the quarantine pass is a filter without a shuffle, which costs less
     # than keeping the whole labelled feed between the writes.
-    plan = plan_refine(raw, ctx)
-    kept = write_snapshots(plan.silver, store.silver(TABLE), PLAYS_SILVER)
-    rejected = write_snapshots(plan.quarantine, store.quarantine(TABLE), q_schema)
+    plan = plan_refine(raw, ctx, spec=spec)
+    kept = write_snapshots(plan.silver, store.silver(spec.name), schema)
+    rejected = write_snapshots(plan.quarantine, store.quarantine(spec.name), q_schema)
     # Every processed snapshot has kept or rejected rows, so without explicit
     # dates the two writes name them all.
     processed = {dt.date.fromisoformat(d) for d in dates} if dates is not None else kept | rejected
-    clear_snapshots(spark, store.silver(TABLE), processed - kept, PLAYS_SILVER)
-    clear_snapshots(spark, store.quarantine(TABLE), processed - rejected, q_schema)
-    return read_silver(spark, store)
+    clear_snapshots(spark, store.silver(spec.name), processed - kept, schema)
+    clear_snapshots(spark, store.quarantine(spec.name), processed - rejected, q_schema)
+    return read_silver(spark, store, spec)
 
 
-def read_silver(spark: SparkSession, store: Store) -> DataFrame:
-    return read_partitioned(spark, store.silver(TABLE), PLAYS_SILVER)
+def read_silver(spark: SparkSession, store: Store, spec: TableSpec = PLAYS) -> DataFrame:
+    return read_partitioned(spark, store.silver(spec.name), event_schema(spec))
 
 
-def read_quarantine(spark: SparkSession, store: Store, with_corrupt: bool = False) -> DataFrame:
-    return read_partitioned(spark, store.quarantine(TABLE), quarantine_schema(PLAYS, with_corrupt))
+def read_quarantine(
+    spark: SparkSession, store: Store, with_corrupt: bool = False, spec: TableSpec = PLAYS
+) -> DataFrame:
+    return read_partitioned(spark, store.quarantine(spec.name), quarantine_schema(spec, with_corrupt))
 
 
 #: The marker of an attempt that has processed all its snapshots.
@@ -170,8 +179,9 @@ def ingest(
     dates: Iterable[dt.date | str],
     root: str,
     ctx: RunContext | None = None,
+    spec: TableSpec = PLAYS,
 ) -> DataFrame:
-    """Land the plays drops of ``dates`` from ``source``, then refine them.
+    """Land the feed's drops of ``dates`` from ``source``, then refine them.
 
     Writes Bronze, Silver and quarantine tables under ``root``; corrupt lines are
     rejected with their text kept in the quarantine. Returns Silver.
@@ -179,8 +189,8 @@ def ingest(
     ctx = ctx or RunContext()
     store = Store(root)
     dates = sorted({str(d) for d in dates})
-    bronze = land(spark, PLAYS, source, dates, store, ctx)
-    return refine(spark, bronze, store, dates, ctx)
+    bronze = land(spark, spec, source, dates, store, ctx)
+    return refine(spark, bronze, store, dates, ctx, spec)
 
 
 def in_range(raw: DataFrame, first: dt.date | str | None, last: dt.date | str | None) -> DataFrame:

@@ -9,13 +9,15 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.parsing import utc_date
-from tidemark.operators import enrich, history, reports
+from tidemark.operators import enrich, history, reconsider, reports, sessions
 from tidemark.operators.dedup import dedup_events, event_order_key
 from tidemark.operators.quality import (
     cast_columns,
@@ -25,14 +27,14 @@ from tidemark.operators.quality import (
     validate,
     version_timestamp,
 )
-from tidemark.plans import dimension, events
+from tidemark.plans import dimension, erasure, events
 from tidemark.plans.landing import land
 from tidemark.plans.store import Store
 from tidemark.session import UTC, RunContext, use_utc, work_folder
 from tidemark.sources import sinks
 from tidemark.sources.json_lines import is_blank, is_json_object, parse_lines, top_level_keys
-from tidemark.sources.tables import read_or_empty, read_table, snapshot_scan, spread
-from tidemark.spec import PLAYS, USERS, USERS_HISTORY, drop_table_schema
+from tidemark.sources.tables import read_or_empty, read_table, snapshot_scan, snapshots_scan, spread
+from tidemark.spec import PLAYS, USERS, USERS_HISTORY, Rule, TableSpec, drop_table_schema
 
 LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -47,6 +49,23 @@ LINES_SCHEMA = T.StructType([
 FEEDS = {PLAYS.name: "plays", USERS.name: "users"}
 
 
+# The devices that plays come from, as a feed of its own: the app version each device had.
+CLIENTS = TableSpec(
+    name="clients",
+    fields=("device_id", "user_id", "app_version", "created_at"),
+    timestamps=("created_at",),
+    rules=(
+        Rule("null device_id", "device_id IS NULL"),
+        Rule("null app_version", "app_version IS NULL"),
+        Rule("invalid created_at", "created_at_c IS NULL"),
+    ),
+    key="device_id",
+    event_time="created_at",
+    leading=("created_at_c",),
+    tie_breakers=("app_version", "user_id", "created_at", "source_file"),
+)
+
+
 # ---------------------------------------------------------------- inputs
 
 
@@ -215,6 +234,45 @@ def ingest_events(spark: SparkSession, tables: str) -> DataFrame:
     return events.ingest(spark, source, events.snapshot_dates(source), work_folder(spark, "ingest-plays"))
 
 
+def ingest_declared_feed(spark: SparkSession, tables: str, feed: TableSpec = CLIENTS) -> DataFrame:
+    """Land, refine and store a feed of which only the declaration is known.
+
+    It is read from the lines of the plays drops, which carry its fields too. Raw, valid and
+    rejected rows are stored by snapshot; the valid ones are returned.
+    """
+    source = lines(spark, tables, FEEDS[PLAYS.name])
+    root = work_folder(spark, f"ingest-{feed.name}")
+    return events.ingest(spark, source, events.snapshot_dates(source), root, spec=feed)
+
+
+def land_added_field(
+    spark: SparkSession, tables: str, field: str = "app_version", since: str = "2026-03-15"
+) -> DataFrame:
+    """Land the plays drops, from ``since`` on with a further field, and read all of them with it."""
+    store = Store(work_folder(spark, "land-added-field"))
+    source = lines(spark, tables, FEEDS[PLAYS.name])
+    dates = events.snapshot_dates(source)
+    first = dt.date.fromisoformat(since)
+    land(spark, PLAYS, source, [d for d in dates if d < first], store)
+    longer = replace(PLAYS, fields=(*PLAYS.fields, field))
+    return land(spark, longer, source, [d for d in dates if d >= first], store)
+
+
+def quarantine_replay(
+    spark: SparkSession, tables: str, dropped: Sequence[str] = ("null user_id",)
+) -> DataFrame:
+    """What would become of the stored rejected plays without the rules ``dropped``; changes nothing stored."""
+    store = Store(work_folder(spark, "replay-quarantine"))
+    raw = play_drops(spark, tables)
+    events.refine(spark, raw, store)
+    return reconsider.reconsider(events.read_quarantine(spark, store), raw, dropped)
+
+
+def listening_sessions(spark: SparkSession, tables: str, pause_minutes: int = 30) -> DataFrame:
+    """Every listener's sessions over all plays, each play counted once."""
+    return sessions.listening_sessions(dedup_events_global(spark, tables), pause_minutes)
+
+
 # ---------------------------------------------------------------- play reports
 
 
@@ -410,6 +468,50 @@ def replay_dimension(spark: SparkSession, tables: str) -> DataFrame:
     return dimension.read_history(spark, store)
 
 
+def retract_extracts(
+    spark: SparkSession, tables: str, faulty: Sequence[str] = ("2026-03-12", "2026-03-28")
+) -> DataFrame:
+    """The user history after all extracts were merged and the ``faulty`` ones taken back out."""
+    store = _seeded_store(spark, tables, "retract-extracts")
+    dimension.refine(spark, user_drops(spark, tables), store, retractable=True)
+    return dimension.retract(spark, store, faulty)
+
+
+def history_delta(spark: SparkSession, tables: str) -> DataFrame:
+    """The user versions that merging all extracts added to or changed in the stored history."""
+    store = _seeded_store(spark, tables, "history-delta")
+    after = dimension.refine(spark, user_drops(spark, tables), store)
+    return dimension.publish_changes(stored_history(spark, tables), after, store)
+
+
+#: A listener who asked for erasure, and for how many extracts a user must be gone to be erased as well.
+ASKED_FOR_ERASURE, GONE_FOR = ("u0000000007",), 7
+
+
+def erase_users(spark: SparkSession, tables: str, user_ids: Sequence[str] | None = None) -> DataFrame:
+    """Erase users from the raw, valid and rejected rows of both feeds and from the history.
+
+    By default one listener who asked for it, and all users of the history whom the latest
+    extracts no longer hold. Returns the number of rows removed per user and table.
+    """
+    store = _seeded_store(spark, tables, "erase-users")
+    plays, users = play_drops(spark, tables), user_drops(spark, tables)
+    sinks.write_snapshots(plays, store.bronze(PLAYS.name), drop_table_schema(PLAYS))
+    sinks.write_snapshots(users, store.bronze(USERS.name), drop_table_schema(USERS))
+    events.refine(spark, plays, store)
+    merged = dimension.refine(spark, users, store)
+    if user_ids is None:
+        latest = events.snapshot_dates(users)[-GONE_FOR:]
+        gone = merged.select("user_id").join(snapshots_scan(users, latest).select("user_id"), "user_id", "left_anti")
+        people = gone.unionByName(spark.createDataFrame([(u,) for u in ASKED_FOR_ERASURE], "user_id string"))
+    else:
+        people = spark.createDataFrame([(u,) for u in user_ids], "user_id string")
+    personal = erasure.personal_tables(store, drop_table_schema(PLAYS), drop_table_schema(USERS))
+    return erasure.erase(spark, store, people, personal, "request").select(
+        "user_id", "raw_plays", "valid_plays", "rejected_plays", "raw_users", "rejected_users", "versions"
+    )
+
+
 def dimension_overwrite(spark: SparkSession, tables: str) -> DataFrame:
     store = _seeded_store(spark, tables, "overwrite-users")
     dimension.refine(spark, user_drops(spark, tables), store)

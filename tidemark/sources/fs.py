@@ -23,14 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (0 if it does not exist); metadata only."""
-    fs, p = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getLength())
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``; ``dst`` must not exist yet."""
     fs, s = _jvm_path(spark, src)
@@ -55,6 +47,27 @@ def parent_and_name(path: str) -> tuple[str, str]:
     return parent, name
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _jvm_path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Callers pass only folders that they made themselves in the same run."""
+    fs, p = _jvm_path(spark, path)
+    fs.delete(p, True)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True if a table was written to ``path`` to its end."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker), replacing it if present."""
     fs, p = _jvm_path(spark, path)

@@ -6,7 +6,8 @@ against an all-text schema, so no schema is ever inferred:
 
 * only declared fields are kept, matched by exact (case-sensitive) name;
 * an absent field or JSON null is null; a string keeps its decoded text; a
-  number, boolean, object or array keeps its compact JSON text;
+  number, boolean, object or array keeps its compact JSON text, with every
+  number in it, at any depth, spelled as the line has it;
 * a blank line gives no row;
 * a line that is not one JSON object gives all fields null and its text in
   ``_corrupt_record``.
@@ -28,6 +29,14 @@ _UNREADABLE = "__unreadable_line"
 _END = "#end#"
 # Strict JSON: no single-quoted strings, no NaN or Infinity.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The JSON reader passes fractions through a double, which drops digits. Numbers therefore go
+# through it as strings between two private characters; two others stand for escaped quotes
+# and backslashes meanwhile, so that a string ends at the next quote.
+_NUMBER, _NUMBER_END, _QUOTE, _BACKSLASH = "\ue000", "\ue001", "\ue002", "\ue003"
+_STRING_OR_NUMBER = (
+    r'("[^"]*+")|(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[ \t\r\n]*+(?:[,\]}]|$)))'
+)
+_HAS_NUMBER = r"[:,\[][ \t\r\n]*+-?[0-9]"
 # The date folder a drop file sits in: <root>/<yyyy-MM-dd>/<file>.
 DATE_FOLDER = r"/(\d{4}-\d{2}-\d{2})/[^/]*$"
 
@@ -58,7 +67,7 @@ def _parse(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
         + [T.StructField(_UNREADABLE, T.StringType(), True)]
     )
     parsed = F.from_json(
-        line,
+        _with_quoted_numbers(line) if fields else line,
         schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE, **_STRICT},
     )
@@ -75,15 +84,22 @@ def _parse(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     return parsed, F.coalesce(is_object, F.lit(False))
 
 
-def _exact_numbers(line: Column, field: str, parsed: Column) -> Column:
-    """The field's text, with a number as the line has it.
+def _with_quoted_numbers(line: Column) -> Column:
+    """The line with each number made a marked string; other lines are left alone."""
+    plain = F.replace(F.replace(line, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE))
+    marked = F.regexp_replace(plain, _STRING_OR_NUMBER, f"$1{_NUMBER}$2{_NUMBER_END}")
+    # A string is followed by an empty pair of marks now.
+    marked = F.replace(marked, F.lit(_NUMBER + _NUMBER_END), F.lit(""))
+    marked = F.replace(F.replace(marked, F.lit(_NUMBER), F.lit('"' + _NUMBER)), F.lit(_NUMBER_END), F.lit(_NUMBER_END + '"'))
+    marked = F.replace(F.replace(marked, F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
+    taken = line.rlike(f"[{_NUMBER}-{_BACKSLASH}]")
+    return F.when(line.rlike(_HAS_NUMBER) & ~taken, marked).otherwise(line)
 
-    The reader passes numbers through a double, which drops digits. Only values that
-    look like a fraction or an exponent can have lost any; they are read again.
-    """
-    # A dot in the path's quoted name stays part of the name.
-    exact = F.try_variant_get(F.try_parse_json(line), f'$["{field}"]', "string")
-    return F.when(parsed.rlike(r"^-?\d+(\.\d+)?(E-?\d+)?$") & parsed.rlike("[.E]"), F.coalesce(exact, parsed)).otherwise(parsed)
+
+def _with_plain_numbers(value: Column) -> Column:
+    """Undo :func:`_with_quoted_numbers` in a value that was read."""
+    inner = F.replace(F.replace(value, F.lit('"' + _NUMBER)), F.lit(_NUMBER_END + '"'))
+    return F.when(value.contains(_NUMBER), F.translate(inner, _NUMBER + _NUMBER_END, "")).otherwise(value)
 
 
 def is_json_object(line: Column) -> Column:
@@ -103,7 +119,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = (
         lines.where(~is_blank(F.col("line")))
         .select(
             *keep,
-            *[F.when(ok, _exact_numbers(F.col("line"), f, parsed[f])).alias(f) for f in fields],
+            *[F.when(ok, _with_plain_numbers(parsed[f])).alias(f) for f in fields],
             F.when(~ok, F.col("line")).alias(CORRUPT_RECORD),
         )
     )

@@ -6,6 +6,8 @@
 * :func:`replace_table` replaces an unpartitioned table by writing a staging
   copy and swapping folders, so a failed run never leaves the table half
   written, and it works although the new content was read from the old table.
+  The version before stays beside the live one until the next replacement is
+  written over it, so there are never more than two.
 * :func:`export_json_drops` writes a table back out as JSON-lines drop folders.
 """
 
@@ -105,14 +107,20 @@ def recover_table(spark: SparkSession, path: str) -> bool:
 
 
 def stage_table(df: DataFrame, path: str, schema: T.StructType, run_id: str) -> str:
-    """Write ``df`` in declared order to a new staging folder beside ``path``."""
-    staging = staging_name(path, run_id)
-    df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(staging)
+    """Write ``df`` in declared order to a folder beside ``path`` and return it.
+
+    While the live table is in place, the oldest version set aside is of no more use
+    and is written over; otherwise the folder is new.
+    """
+    spark = df.sparkSession
+    old = set_aside_copies(spark, path) if fs.exists(spark, path) else []
+    staging = old[0] if old else staging_name(path, run_id)
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.mode("overwrite").parquet(staging)
     return staging
 
 
 def set_aside(spark: SparkSession, path: str, run_id: str) -> str | None:
-    """Move the live table out of the way; it is kept, never deleted."""
+    """Move the live table out of the way, where it stays readable."""
     if not fs.exists(spark, path):
         return None
     aside = set_aside_name(path, run_id)
@@ -125,7 +133,7 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType, run_id: str |
 
     The new content is completely written before the live folder is touched,
     so ``df`` may be computed from the table it replaces. The previous version
-    stays readable under ``<path>.prev-<run>`` until an operator removes it.
+    stays readable under ``<path>.prev-<run>`` until the next replacement.
     This assumes one writer per table and is not atomic on object stores.
     """
     spark = df.sparkSession

@@ -2,8 +2,9 @@
 
 A :class:`TableSpec` says everything the generic operators need to know about one
 feed: its raw text fields, which of them are parsed into timestamps or integers,
-the ordered validation rules, the business key and the de-duplication order.
-Adding a feed means adding a spec, not writing new transforms.
+the ordered validation rules, the business key, the de-duplication order and the
+time that dates an event. An event feed is landed, refined and stored from its
+spec alone; :mod:`tidemark.plans.events` takes it as an argument.
 """
 
 from __future__ import annotations
@@ -32,8 +33,14 @@ class TableSpec:
     integers: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
     key: str = ""
-    # Tie-breaking columns after the leading order column(s), all ascending, nulls last.
+    # Of several rows with one key the first by these columns is kept, all ascending, nulls
+    # last: parsed values first, then the tie-breakers.
+    leading: tuple[str, ...] = ()
     tie_breakers: tuple[str, ...] = field(default_factory=tuple)
+    # The timestamp field that says when an event happened.
+    event_time: str = ""
+    # The field that names the person a row is about, if the feed has one.
+    subject: str = "user_id"
 
 
 # The play event feed: append-only, one drop of new records per day.
@@ -54,6 +61,8 @@ PLAYS = TableSpec(
         Rule("ms_played <= 0", "ms_played_c <= 0"),
     ),
     key="play_id",
+    event_time="played_at",
+    leading=("created_at_c", "ms_played_c"),
     tie_breakers=(
         "user_id", "content_id", "device_id",
         "played_at", "created_at", "updated_at", "source_file",
@@ -88,12 +97,17 @@ def _schema(pairs: list[tuple[str, T.DataType]]) -> T.StructType:
 
 S, TS, D, L, B = T.StringType(), T.TimestampType(), T.DateType(), T.LongType(), T.BooleanType()
 
-# Declared Silver schema of valid plays.
-PLAYS_SILVER = _schema([
-    ("play_id", S), ("user_id", S), ("content_id", S), ("device_id", S),
-    ("played_at", TS), ("created_at", TS), ("updated_at", TS), ("ms_played", L),
-    ("event_date", D), ("ingested_at", TS), ("source_file", S), ("snapshot_date", D),
-])
+
+def event_schema(spec: TableSpec) -> T.StructType:
+    """Silver schema of an event feed: typed fields, the event's date, then provenance."""
+    types = dict.fromkeys(spec.timestamps, TS) | dict.fromkeys(spec.integers, L)
+    return _schema(
+        [(f, types.get(f, S)) for f in spec.fields]
+        + [("event_date", D), ("ingested_at", TS), ("source_file", S), ("snapshot_date", D)]
+    )
+
+
+PLAYS_SILVER = event_schema(PLAYS)
 
 # Declared schema of the type-2 user history.
 USERS_HISTORY = _schema([
