@@ -39,6 +39,18 @@ def incoming_versions(deduped: DataFrame, ingest_time: dt.datetime) -> DataFrame
     )
 
 
+def changed_rows(extract_rows: DataFrame) -> DataFrame:
+    """Of each user's rows, one per extract, the first and those that differ from the one before.
+
+    A row differs if its ``valid_from`` or an attribute does; texts compare exactly and two nulls
+    are equal. An extract without the user is passed over.
+    """
+    values = F.struct("valid_from", *ATTRIBUTES)
+    before = F.lag(values).over(Window.partitionBy(KEY).orderBy("snapshot_date"))
+    compared = extract_rows.withColumn("__before", before)
+    return compared.where(F.col("__before").isNull() | ~F.col("__before").eqNullSafe(values)).drop("__before")
+
+
 def union_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored and incoming versions side by side, nothing removed, tagged by origin."""
     return (

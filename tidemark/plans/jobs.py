@@ -27,7 +27,7 @@ from tidemark.operators.quality import (
     validate,
     version_timestamp,
 )
-from tidemark.plans import dimension, erasure, events
+from tidemark.plans import bucketed, dimension, erasure, events
 from tidemark.plans.landing import land
 from tidemark.plans.store import Store
 from tidemark.session import UTC, RunContext, use_utc, work_folder
@@ -477,6 +477,15 @@ def retract_extracts(
     return dimension.retract(spark, store, faulty)
 
 
+def merge_user_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The user history after a feed of changed users was merged into the buckets that hold them."""
+    store = Store(work_folder(spark, "merge-changes"))
+    bucketed.start(stored_history(spark, tables), store)
+    ctx = RunContext()
+    feed = history.changed_rows(dimension.valid_versions(user_drops(spark, tables)))
+    return bucketed.merge(spark, store, history.incoming_versions(feed, ctx.ingest_time), ctx)
+
+
 def history_delta(spark: SparkSession, tables: str) -> DataFrame:
     """The user versions that merging all extracts added to or changed in the stored history."""
     store = _seeded_store(spark, tables, "history-delta")
