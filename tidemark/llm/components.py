@@ -1,9 +1,9 @@
 """Connected components of a graph that is too large for one machine.
 
-The graph is contracted: every node joins the neighbour that a hash of this round ranks
-lowest, edges move along, and those within a joined node vanish. The order is new in each
-round, so chains and stars shrink as fast as anything else, by a constant factor. Each
-round is two joins and an aggregate; nothing is gathered per node.
+The graph is contracted: every node joins the node within two steps that a hash of this round
+ranks lowest, edges move along, and those within a joined node vanish. The order is new in
+each round, so chains shrink by a constant factor, and stars at once. Each round is a few joins
+and aggregates; nothing is gathered per node.
 """
 
 from __future__ import annotations
@@ -39,11 +39,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         turn += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        own = F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), F.col("node").alias("to"))
         near = both.groupBy(F.col("a").alias("node")).agg(
             F.min(F.struct(F.xxhash64(F.lit(turn), "b").alias("rank"), F.col("b").alias("to"))).alias("low")
+        ).select("node", F.least("low", own).alias("low")).checkpoint()
+        # What the neighbours found counts too: the points of a star all see the same node then.
+        step = (
+            both.join(near.toDF("b", "low"), "b").groupBy(F.col("a").alias("node")).agg(F.min("low").alias("further"))
+            .join(near, "node").select("node", F.least("low", "further")["to"].alias("to")).checkpoint()
         )
-        own = F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), F.col("node").alias("to"))
-        step = near.select("node", F.least("low", own)["to"].alias("to")).checkpoint()
         of_a, of_b = step.toDF("a", "to_a"), step.toDF("b", "to_b")
         edges = stored(
             edges.join(of_a, "a").join(of_b, "b").where("to_a != to_b")

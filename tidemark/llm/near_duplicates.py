@@ -8,8 +8,9 @@ A sketch that travels along drops neighbours that are unlike after all, and ever
 confirmed on the full sets. Links make groups, of which one document is kept.
 
 Where a group is large, its copies can hide the original from each other: each is like the
-original but not like its neighbours. Documents with many links are therefore also compared
-with everything that shares a few hashes with them in some order, until no link is new.
+original but not like its neighbours. The documents with the most links in a group are therefore
+also compared with everything that shares a few hashes with them in some order. This goes on for
+groups that have grown by it, until none does.
 
 Documents with equal sets take part once. The number of candidates is at most a constant
 for each document, order and repetition, however large a group of copies is.
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.buffers import Words, text_slices, window_starts
@@ -52,6 +53,8 @@ class Similarity:
     #: slack for hubs. These pairs meet in no other way, so fewer may be lost to the sketch.
     hub_depth: int = 4
     hub_slack: int = 30
+    #: Hubs of a group that are tried at a time; more follow while the group grows.
+    hubs: int = 3
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -110,11 +113,15 @@ def _signatures(documents: DataFrame, how: Similarity) -> DataFrame:
     )
 
 
+def _picked(how: Similarity) -> np.ndarray:
+    """The signature's bytes that make the sketch: hashes from all over it, one byte of each."""
+    return np.linspace(0, how.orders * how.depth - 1, how.sketch).astype(int) * 2 + 1
+
+
 def _ordered(sets: DataFrame, how: Similarity) -> DataFrame:
     """prefix (the order, then its hashes), node and sketch of every set in every order."""
     width = 2 * how.depth
-    # The sketch takes hashes from all over the signature, one byte of each.
-    picked = np.linspace(0, how.orders * how.depth - 1, how.sketch).astype(int) * 2 + 1
+    picked = _picked(how)
 
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,9 +194,9 @@ def _small(frame: DataFrame) -> DataFrame:
 
 
 def _hubs(
-    links: DataFrame, sets: DataFrame, groups: DataFrame, used: DataFrame | None, how: Similarity
+    links: DataFrame, groups: DataFrame, grown: DataFrame | None, used: DataFrame | None, how: Similarity
 ) -> DataFrame:
-    """The node with the most links for each key (an order and its first hashes), if not used yet.
+    """hub and hub_component: the nodes with the most links in each group that has grown.
 
     A node with fewer links than it has neighbours in one order has no crowd around it.
     """
@@ -197,49 +204,75 @@ def _hubs(
         links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
         .where(F.col("degree") >= 2 * how.reach)
     )
-    keyed = _ordered(sets.join(degrees, "node", "left_semi"), how).join(degrees, "node")
-    keyed = keyed.withColumn("key", F.substring("prefix", 1, 1 + 2 * how.hub_depth))
     if used is not None:
-        keyed = keyed.join(used.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")
-    best = F.max(F.struct("degree", "node", "sketch")).alias("best")
-    return keyed.groupBy("key").agg(best).select(
-        "key", F.col("best.node").alias("hub"), F.col("best.sketch").alias("hub_sketch")
-    ).join(groups.toDF("hub", "hub_component"), "hub")
+        degrees = degrees.join(used.select(F.col("hub").alias("node")), "node", "left_anti")
+    crowded = degrees.join(groups, "node")
+    if grown is not None:
+        crowded = crowded.join(grown, "component", "left_semi")
+    # Only the first few rows of a group leave each task.
+    first = F.row_number().over(Window.partitionBy("component").orderBy(F.desc("degree"), "node"))
+    return (
+        crowded.withColumn("place", first).where(F.col("place") <= how.hubs)
+        .select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    )
+
+
+def _keyed(sets: DataFrame, how: Similarity) -> DataFrame:
+    """Every set with its signature once for each order, by the order and its first hashes."""
+    keys = F.array(*(
+        F.concat(F.lit(bytes([order])), F.substring("signature", 1 + 2 * how.depth * order, 2 * how.hub_depth))
+        for order in range(how.orders)
+    ))
+    return sets.select("node", "signature", F.explode(keys).alias("key"))
 
 
 def _around(hubs: DataFrame, sets: DataFrame, groups: DataFrame, how: Similarity) -> DataFrame:
-    """Pairs (a < b) of a hub and a node with its key that look alike and are in two groups so far."""
+    """Pairs (a < b) of a hub and a node that shares a key with it, look alike and are in two groups so far."""
+    picked = _picked(how)
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 one, other = (
-                    np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                    for c in ("sketch", "hub_sketch")
+                    np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)[:, picked]
+                    for c in ("signature", "hub_signature")
                 )
                 near = 100 * (one == other).mean(axis=1) >= how.percent - how.hub_slack
-                batch = batch.filter(pa.array(near))
-                node, hub = batch.column("node"), batch.column("hub")
-                lower = pc.less(node, hub)
-                yield pa.record_batch(
-                    [pc.if_else(lower, node, hub), pc.if_else(lower, hub, node), node, batch.column("hub_component")],
-                    names=["a", "b", "node", "hub_component"],
-                )
+                yield batch.select(["node", "hub"]).filter(pa.array(near))
 
-    members = _ordered(sets, how).select(
-        F.substring("prefix", 1, 1 + 2 * how.hub_depth).alias("key"), "node", "sketch"
-    )
+    known = sets.select(F.col("node").alias("hub"), "signature")
+    around = _keyed(known.join(_small(hubs), "hub").withColumnRenamed("hub", "node"), how).select(
+        "key", F.col("node").alias("hub"), F.col("signature").alias("hub_signature")
+    ).checkpoint()
     pairs = (
-        members.join(_small(hubs), "key").where("node != hub")
-        .select("node", "sketch", "hub", "hub_sketch", "hub_component")
-        .mapInArrow(alike, "a binary, b binary, node binary, hub_component binary").distinct()
+        _keyed(sets, how).join(_small(around), "key").where("node != hub")
+        .select("node", "signature", "hub", "hub_signature")
+        .mapInArrow(alike, "node binary, hub binary").distinct()
     )
     return (
-        pairs.join(groups, "node", "left").where("component is null or component != hub_component")
-        .select("a", "b").distinct()
+        pairs.join(groups, "node", "left").join(_small(hubs), "hub")
+        .where("component is null or component != hub_component")
+        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     )
 
 
+def _joined(groups: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The groups after new links between them, and the components that have grown.
+
+    Only groups with a new link are contracted, not all links again.
+    """
+    ends = found
+    for end in ("a", "b"):
+        own = groups.toDF(end, f"of_{end}")
+        ends = ends.join(own, end, "left").withColumn(end, F.coalesce(f"of_{end}", end)).drop(f"of_{end}")
+    onward = stored(connected_components(ends))
+    moved = onward.toDF("component", "to")
+    kept = groups.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    # Nodes that had no link before are groups of their own.
+    fresh = onward.join(groups.select(F.col("component").alias("node")).distinct(), "node", "left_anti")
+    return stored(kept.unionByName(fresh.select("node", "component"))), onward.select("component").distinct()
+
+
 def _shown_texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """node and text: one document shows the set of each node."""
     shown = (
@@ -261,21 +294,23 @@ def _linked(documents: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame
     pairs = _candidates(sets, how).checkpoint()
     texts = _shown_texts(documents, sets, _ends(pairs))
     links = stored(_confirmed(pairs, texts, how))
-    groups = connected_components(links)
-    used = None
+    groups = stored(connected_components(links))
+    grown = used = None
     while True:
-        hubs = _hubs(links, sets, groups, used, how).checkpoint()
+        hubs = _hubs(links, groups, grown, used, how).checkpoint()
         if hubs.isEmpty():
             return groups
         pairs = _around(hubs, sets, groups, how).checkpoint()
-        unseen = _ends(pairs).join(texts, "node", "left_anti").checkpoint()
+        ends = _ends(pairs).checkpoint()
+        unseen = ends.join(texts.select("node"), "node", "left_anti").checkpoint()
         if not unseen.isEmpty():
             texts = texts.unionByName(_shown_texts(documents, sets, unseen))
-        found = stored(_confirmed(pairs, texts, how))
+        # Only the texts of these pairs are shuffled.
+        found = stored(_confirmed(pairs, texts.join(_small(ends), "node", "left_semi"), how))
         if found.isEmpty():
             return groups
         links = links.unionByName(found)
-        groups = connected_components(links)
+        groups, grown = _joined(groups, found)
         used = hubs if used is None else used.unionByName(hubs)
 
 
