@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.llm.buffers import Words, text_slices
+from tidemark.llm.columns import free_name
 
 
 @dataclass(frozen=True)
 class Alignment:
     #: Words of a seed. Items with fewer words are too short to be told from chance.
     seed: int = 3
-    #: Seeds of an item are those at most so many times as frequent as its median one.
+    #: Seeds of an item are those at most so many times as frequent as its median one, and
+    #: those that follow or precede one and the same word at least this often. Copies of an
+    #: item raise the count of its seeds, but they also keep the words around them.
     rare_within: float = 4.0
+    same_neighbour: float = 0.5
     #: Different seeds that a passage must hold before it is aligned.
     least_seeds: int = 2
     #: Scores of a word that agrees, one that differs, and one that is missing or added.
@@ -61,11 +65,21 @@ class _Items:
         order = np.argsort(seeds, kind="stable")
         return cls([r["item_id"] for r in rows], words, seeds[order], item[order], (starts - texts.first[item])[order])
 
-    def rare(self, counts: dict[int, int], within: float) -> _Items:
-        """Only the seeds that are rare for their item; copies of an item raise all of its counts."""
-        count = np.array([counts.get(int(s), 0) for s in self.seeds.view(np.int64)], dtype=np.float64)
-        median = np.array([np.median(count[self.item == i]) if i in set(self.item) else 0 for i in range(len(self.ids))])
-        keep = count <= within * np.maximum(median[self.item], 1)
+    def rare(self, seeds: np.ndarray, counts: np.ndarray, copied: np.ndarray, within: float) -> _Items:
+        """Only the seeds that are rare for their item, and those that are frequent because they are copied.
+
+        ``seeds`` are all that occur, in order, with their counts and whether they are ``copied``.
+        """
+        if not len(self.seeds) or not len(seeds):
+            return self
+        at = np.minimum(np.searchsorted(seeds, self.seeds), len(seeds) - 1)
+        known = seeds[at] == self.seeds
+        count = np.where(known, counts[at], 0)
+        order = np.lexsort((count, self.item))
+        sizes = np.bincount(self.item, minlength=len(self.ids))
+        middle = np.cumsum(sizes) - sizes + sizes // 2
+        median = count[order][np.minimum(middle, len(order) - 1)]
+        keep = (count <= within * np.maximum(median[self.item], 1)) | (known & copied[at])
         return _Items(self.ids, self.words, self.seeds[keep], self.item[keep], self.place[keep])
 
 
@@ -147,21 +161,31 @@ def find_contamination(
         everything = context.broadcast(np.unique(block.seeds))
 
         def count(batches: Iterator[pa.RecordBatch], seeds=everything) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(seeds.value) + 1, dtype=np.int64)
             for batch in batches:
                 for rows in text_slices(batch):
-                    _, hashes = Words(rows.column("text"), plain=True).windows(how.seed)
+                    words = Words(rows.column("text"), plain=True)
+                    starts, hashes = words.windows(how.seed)
                     at = np.searchsorted(seeds.value, hashes)
                     known = np.append(seeds.value, 0)[at] == hashes
-                    total += np.bincount(at[known], minlength=len(total))
-            some = np.flatnonzero(total[:-1])
-            yield pa.record_batch(
-                [pa.array(seeds.value[some].view(np.int64)), pa.array(total[some])], names=["seed", "n"]
-            )
-
-        # One row per seed of the block.
-        counted = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        rare = context.broadcast(block.rare({r["seed"]: r["n"] for r in counted.collect()}, how.rare_within))
+                    starts, hashes = starts[known], hashes[known].view(np.int64)
+                    around = np.concatenate([[0], words.hashes, [0]]).astype(np.uint64).view(np.int64)
+                    for side, neighbour in enumerate((around[starts], around[starts + how.seed + 1])):
+                        yield pa.record_batch(
+                            [pa.array(hashes), pa.array(np.full(len(hashes), side, np.int8)), pa.array(neighbour)],
+                            names=["seed", "side", "neighbour"],
+                        )
+
+        # One row per seed of the block comes back.
+        counted = (
+            texts.select("text").mapInArrow(count, "seed long, side byte, neighbour long")
+            .groupBy("seed", "side", "neighbour").agg(F.count("*").alias("n"))
+            .groupBy("seed", "side").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+            .groupBy("seed").agg(F.max("n").alias("n"), F.max("most").alias("most")).toArrow()
+        )
+        occurring = counted.column("seed").to_numpy().view(np.uint64)
+        order = np.argsort(occurring)
+        n, most = (counted.column(c).to_numpy()[order] for c in ("n", "most"))
+        rare = context.broadcast(block.rare(occurring[order], n, most >= how.same_neighbour * n, how.rare_within))
 
         def find(batches: Iterator[pa.RecordBatch], items=rare) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -184,6 +208,15 @@ def find_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, how: Alignment = Alignment()
 ) -> DataFrame:
-    """The documents without a passage of a benchmark item; columns as given."""
-    found = find_contamination(documents, benchmark, how).select(F.col("doc_id").alias("found")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left_anti")
+    """The documents without a passage of a benchmark item; columns as given.
+
+    Of rows that repeat an id, only those go whose text holds a passage.
+    """
+    found, version = free_name(documents, "found_id"), free_name(documents, "found_version")
+    # The text's hash travels as part of the id, to tell rows apart that share one.
+    known = documents.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc_id"), "text")
+    leaks = find_contamination(known, benchmark, how).select(
+        F.col("doc_id.doc_id").alias(found), F.col("doc_id.version").alias(version)
+    ).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(found)) & (F.xxhash64("text") == F.col(version))
+    return documents.join(leaks, same, "left_anti")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.buffers import Words, text_slices, window_starts
+from tidemark.llm.columns import free_name
 from tidemark.llm.components import connected_components, stored
 from tidemark.session import shared_root
 
@@ -345,6 +346,11 @@ def group_near_duplicates(documents: DataFrame, how: Similarity = Similarity())
     Rows with a null id can link others; they have the group's id and are not kept if the
     group has one, else they are kept. Of rows that repeat the kept id, all are kept.
     """
+    return _grouped(documents, how).drop("version")
+
+
+def _grouped(documents: DataFrame, how: Similarity) -> DataFrame:
+    """As :func:`group_near_duplicates`, with the hash of each row's text."""
     shared_root(documents.sparkSession)
     signed = _signatures(documents, how).checkpoint()
     # The text's hash tells rows apart that share an id.
@@ -364,12 +370,19 @@ def group_near_duplicates(documents: DataFrame, how: Similarity = Similarity())
     members = named.join(lowest, "component").select("node", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return signed.join(members, "node", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
+        "doc_id", "version", "n_shingles", component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
 def drop_near_duplicates(documents: DataFrame, how: Similarity = Similarity()) -> DataFrame:
-    """The documents without all but one of every group of near duplicates; columns as given."""
-    gone = group_near_duplicates(documents, how).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return documents.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    """The documents without all but one of every group of near duplicates; columns as given.
+
+    Of rows that repeat an id, only those go whose text is a near duplicate of another id's.
+    """
+    gone, version = free_name(documents, "gone_id"), free_name(documents, "gone_version")
+    found = _grouped(documents, how).where("not kept").select(
+        F.col("doc_id").alias(gone), F.col("version").alias(version)
+    ).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(gone)) & (F.xxhash64("text") == F.col(version))
+    return documents.join(found, same, "left_anti")

@@ -44,6 +44,8 @@ class LineRules:
     monotonous_from: int = 10
     #: A line with fewer different words than this share of its words fails.
     least_different: float = 0.25
+    #: A line fails if it has a phrase of boilerplate for every so many words; a longer text may mention one.
+    words_per_phrase: int = 15
     #: A document goes if it loses more than this share of its characters.
     most_lost: float = 0.5
     #: Base rules: the fewest words, and the most per cent of words in repeated windows.
@@ -72,11 +74,12 @@ def line_fails(line: Column, rules: LineRules = LineRules()) -> Column:
         monotonous = (n_words >= rules.monotonous_from) & (
             F.size(F.array_distinct(w)) < rules.least_different * n_words
         )
-        return (n_words > 0) & (marked | monotonous)
+        phrases = "(?i)" + "|".join(BOILERPLATE)
+        boilerplate = line.rlike(phrases) & (n_words <= rules.words_per_phrase * F.regexp_count(line, F.lit(phrases)))
+        return (n_words > 0) & (marked | monotonous | boilerplate)
 
     wordless = line.rlike("[^ \\t-\\r]") & ~line.rlike("[\\p{L}\\p{N}]")
-    boilerplate = line.rlike("(?i)" + "|".join(BOILERPLATE))
-    return wordless | boilerplate | bind(words(line), judged)
+    return wordless | bind(words(line), judged)
 
 
 def _covered(starts: Column, width: int) -> Column:
