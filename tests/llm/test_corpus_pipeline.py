@@ -27,7 +27,9 @@ def test_every_stage_takes_effect(spark, folder):
     tokens = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, folder).collect()}
     # One copy goes, the leak goes, and so do the menu and the empty document.
     assert set(tokens) == {0, 2, 3, 4, 6} or set(tokens) == {1, 2, 3, 4, 6}
-    assert max(tokens.values()) < 1.6 * min(tokens.values())
+    # The long passage stays in one of its two documents.
+    long = [i for i, n in tokens.items() if n >= 1.6 * min(tokens.values())]
+    assert long in ([3], [4])
 
 
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)

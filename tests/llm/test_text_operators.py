@@ -141,7 +141,12 @@ def test_suffixes_are_compared_to_the_full_length():
         starts = np.arange(len(data) - length)
         strings = [data[s : s + length].tobytes() for s in starts]
         counts = collections.Counter(strings)
-        assert suffixes.equal_suffixes(data, starts, length).tolist() == [counts[s] > 1 for s in strings]
+        first = {s: i for i, s in reversed(list(enumerate(strings)))}
+        expected = [
+            suffixes.ALONE if counts[s] == 1 else suffixes.FIRST if first[s] == i else suffixes.LATER
+            for i, s in enumerate(strings)
+        ]
+        assert suffixes.equal_suffixes(data, starts, length).tolist() == expected
 
 
 def test_repeated_words_match_a_look_at_all_windows(documents):

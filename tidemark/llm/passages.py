@@ -19,6 +19,10 @@ from tidemark.llm.buffers import Stretches, Words, blocks, text_slices, whole_gr
 
 #: Words of the shortest sequences looked for.
 SEED = 4
+#: Bits of a seed's hash that are compared; two seeds with the same ones cost time, not results.
+_SEED_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
+#: Words of the longest windows: places within a block are stored in 8 bits.
+LONGEST_WINDOW = 128
 #: Bytes of candidates that a task compares together, if no single seed has more.
 COMPARED_TOGETHER = 16_000_000
 
@@ -73,6 +77,8 @@ def _extend(rows: pa.Table, window: int) -> pa.RecordBatch:
 
 def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
     """Per text (version) its first document and the spans of words that smaller documents hold."""
+    if not SEED < window <= LONGEST_WINDOW:
+        raise ValueError(f"a window has {SEED + 1} to {LONGEST_WINDOW} words, not {window}")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +89,7 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
                 at = ((first - words.first[row]) << 16) | ((place - first) << 8) | count
                 yield pa.record_batch(
                     [
-                        pa.array(seed.view(np.int64)), pa.array(rows.column("version").to_numpy()[row]),
+                        pa.array((seed & _SEED_BITS).view(np.int64)), pa.array(rows.column("version").to_numpy()[row]),
                         pa.array(rows.column("document").to_numpy()[row]), pa.array(at),
                     ],
                     names=["seed", "version", "document", "at"],

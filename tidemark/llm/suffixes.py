@@ -33,9 +33,16 @@ _WORD, _SHALLOW = 8, 2
 SORTED_TOGETHER = 8_000_000
 
 
+#: What sorting finds of a start: no other has the same string, it is the first that has it, or a later one.
+ALONE, FIRST, LATER = 0, 1, 2
+
+
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each start, whether another one has the same ``length`` bytes (at least 16) after it."""
-    repeated = np.zeros(len(starts), dtype=bool)
+    """For each start, whether others have the same ``length`` bytes (at least 16) after them.
+
+    Gives ALONE, FIRST (in the order of ``starts``) or LATER.
+    """
+    repeated = np.full(len(starts), ALONE, dtype=np.int8)
     if len(starts) < 2:
         return repeated
     padded = np.append(data, np.zeros(_WORD, np.uint8))
@@ -61,6 +68,7 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
         members, group, depth = members[stay], group[stay], depth[stay]
         if not len(members):
             return repeated
+        # All sorts are stable: the leader comes before its group's others in ``starts``.
         leads = np.append(True, group[1:] != group[:-1])
         leader = members[np.flatnonzero(leads)[np.cumsum(leads) - 1]]
         place, other = starts[members], starts[leader]
@@ -73,8 +81,8 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
             reached[now[same]] += 1
             equal = np.concatenate([equal[~due], now[same]])
         whole = (reached == len(steps)) & ~leads
-        repeated[members[whole]] = True
-        repeated[leader[whole]] = True
+        repeated[members[whole]] = LATER
+        repeated[leader[whole]] = FIRST
         rest = ~whole & ~leads
         members, group, depth = members[rest], group[rest], reached[rest]
         branch = words[starts[members] + np.array(steps)[depth]]
@@ -91,8 +99,11 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def _sort_blocks(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Spans of the blocks' texts that lie in repeated windows. All blocks of a seed are here."""
+def _sort_blocks(rows: pa.Table, length: int, keep_first: bool) -> pa.RecordBatch:
+    """Spans of the blocks' texts that lie in repeated windows. All blocks of a seed are here.
+
+    With ``keep_first``, a window's first place in the order of the rows does not count.
+    """
     strings = rows.column("bytes").combine_chunks().dictionary_encode()
     code = strings.indices.to_numpy()
     copies = np.bincount(code)
@@ -108,7 +119,17 @@ def _sort_blocks(rows: pa.Table, length: int) -> pa.RecordBatch:
     counts = widths[sorting]
     within = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
     found = equal_suffixes(data, np.repeat(bounds[sorting], counts) + within, length)
-    marks[np.repeat(firsts[sorting], counts) + within] |= found
+    sorted_marks = np.repeat(firsts[sorting], counts) + within
+    marks[sorted_marks] |= found != ALONE
+    if keep_first:
+        # The first row with a string loses only what earlier strings have, the others lose all.
+        later = np.zeros(len(marks), dtype=bool)
+        later[sorted_marks] = found == LATER
+        other = np.ones(len(code), dtype=bool)
+        other[np.unique(code, return_index=True)[1]] = False
+        code = code + other * len(widths)
+        marks, widths = np.append(later, marks), np.tile(widths, 2)
+        firsts = np.append(0, np.cumsum(widths))
     # Runs of repeated starts, never across two strings.
     spaced = np.zeros(len(marks) + len(widths), dtype=bool)
     spaced[np.arange(len(marks)) + np.repeat(np.arange(len(widths)), widths)] = marks
@@ -132,11 +153,12 @@ def _sort_blocks(rows: pa.Table, length: int) -> pa.RecordBatch:
     )
 
 
-def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int = 400, keep_first: bool = False) -> DataFrame:
     """Spans of bytes in strings of ``length`` bytes that occur more than once.
 
     One row per different text with such spans: version (the text's hash) and spans, an
-    array of begin and end. Spans may touch or overlap.
+    array of begin and end. Spans may touch or overlap. With ``keep_first``, one place of
+    each string is left out, and so are texts that only equal another one as a whole.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
 
@@ -191,7 +213,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "seed", SORTED_TOGETHER):
-            yield _sort_blocks(rows, length)
+            yield _sort_blocks(rows, length, keep_first)
 
     # "At most" the lowest hash is that one, without making it a key of the join: this join
     # and the last one can then share one shuffle of the texts.
@@ -201,9 +223,11 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         cut, "seed long, version long, first int, bytes binary"
     )
     spans = (
-        strings.repartition("seed").sortWithinPartitions("seed")
+        strings.repartition("seed").sortWithinPartitions("seed", *(["version", "first"] if keep_first else []))
         .mapInArrow(sort, "version long, begin int, end int")
     )
+    if keep_first:
+        return spans.groupBy("version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     whole = (
         texts.groupBy("version").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
         .where(f"n > 1 and end >= {length}").select("version", F.lit(0).alias("begin"), "end")
@@ -269,10 +293,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame:
-    """The documents with every string of ``length`` bytes that occurs more than once cut out.
+    """The documents with one place left of every string of ``length`` bytes that occurs more than once.
 
-    Columns as given. What is so often pasted is no document's own, so no copy stays. Of a
-    character that is only partly in such a string, nothing stays either.
+    Columns as given. The place that stays is the one in the text with the lowest hash, so that
+    neighbouring strings stay together. Rows with equal texts are treated alike, as one text:
+    remove them before. Of a character that is only partly in a removed string, nothing stays.
     """
     version, spans = free_name(documents, "version"), free_name(documents, "spans")
 
@@ -280,13 +305,13 @@ def without_repeated_passages(documents: DataFrame, length: int = 400) -> DataFr
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series(
             [
-                b"".join(outside(text.encode(), _merged(spans))).decode("utf-8", "ignore")
+                text if text is None else b"".join(outside(text.encode(), _merged(spans))).decode("utf-8", "ignore")
                 for text, spans in zip(texts, found, strict=True)
             ],
             dtype=object,
         )
 
-    repeated = repeated_spans(documents, length).toDF(version, spans)
+    repeated = repeated_spans(documents, length, keep_first=True).toDF(version, spans)
     joined = documents.withColumn(version, F.xxhash64("text")).join(repeated, version, "left")
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(
         cut("text", F.when(F.col("text").isNotNull(), F.coalesce(spans, F.array())))
