@@ -1,7 +1,7 @@
 """Turn raw documents into training data, stage by stage.
 
 Documents of low quality go, one of each group of near duplicates stays, long passages
-that repeat are cut out, documents with benchmark items go, and the rest is tokenized.
+that repeat stay in one place, documents with benchmark items go, and the rest is tokenized.
 Every stage works on all that its predecessor kept, from a table in the shared folder.
 """
 
@@ -25,7 +25,7 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def repeated_passage_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that occur more than once."""
+    """Documents with one place left of each string of 400 bytes that occurs more than once."""
     return _counted(suffixes.without_repeated_passages(docs))
 
 
