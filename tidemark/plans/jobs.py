@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.parsing import utc_date
-from tidemark.operators import enrich, history, reconsider, reports, sessions
+from tidemark.operators import enrich, history, listeners, reconsider, reports, sessions
 from tidemark.operators.dedup import dedup_events, event_order_key
 from tidemark.operators.quality import (
     cast_columns,
@@ -273,6 +273,16 @@ def listening_sessions(spark: SparkSession, tables: str, pause_minutes: int = 30
     return sessions.listening_sessions(dedup_events_global(spark, tables), pause_minutes)
 
 
+def peak_concurrent_plays(spark: SparkSession, tables: str) -> DataFrame:
+    """Per listener, the most plays at the same time: shared and automated accounts stand out."""
+    return listeners.peak_concurrent_plays(dedup_events_global(spark, tables))
+
+
+def listener_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each week's new users who still listen in later weeks."""
+    return listeners.listener_retention(merged_history(spark, tables), dedup_events_global(spark, tables))
+
+
 # ---------------------------------------------------------------- play reports
 
 
