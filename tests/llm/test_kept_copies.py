@@ -42,6 +42,17 @@ def test_one_copy_of_each_passage_stays(spark):
     assert sum(shared[300:800] in t for t in got.values() if t) == 1
 
 
+def test_short_strings_keep_one_place_too(spark):
+    shared = invented(3, 120)
+    texts = [invented(100 + i, 60) + shared[i * 7 :] + invented(200 + i, 40) for i in range(8)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ordered = [r.text for r in documents.orderBy(F.xxhash64("text")).collect()]
+    left = expected(ordered, 40)
+    got = {r.doc_id: r.text for r in suffixes.without_repeated_passages(documents, 40).collect()}
+    assert got == {i: left[t] for i, t in enumerate(texts)}
+    assert sum(map(len, got.values())) < sum(map(len, texts))
+
+
 def test_windows_too_long_to_place_are_refused(spark):
     documents = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     with pytest.raises(ValueError, match="window"):
