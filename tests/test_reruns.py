@@ -82,3 +82,16 @@ def test_extracts_that_arrive_in_pieces_are_merged_whole(spark, scratch):
     assert history == rows(dimension.read_history(spark, whole).select("user_id", "valid_from"))
     assert rows(dimension.read_quarantine(spark, store)) == rows(dimension.read_quarantine(spark, whole))
     assert dimension.read_quarantine(spark, store).count() == 1
+
+
+def test_backfill_reads_its_input_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def row(day):
+        read.add(1)
+        return (f"u{day % 2}", "a@b.test", "FR", "free", f"2026-03-0{day}T08:00:00", None, dt.date(2026, 3, day), "f")
+
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(range(1, 7), 2).map(row), drop_table_schema(USERS))
+    history = dimension.backfill(spark, raw, Store(scratch))
+    assert history.count() == 6
+    assert read.value == 6

@@ -208,6 +208,8 @@ def backfill(
 ) -> DataFrame:
     """Apply extracts one run per snapshot, each merging into the previous run's
     history (in date order, or newest first). Each run has its own run time."""
+    use_utc(spark)
+    raw = sinks.by_snapshot(snapshots_scan(raw, dates))
     dates = snapshot_dates(raw) if dates is None else sorted({str(d) for d in dates})
     for d in sorted(dates, reverse=descending):
         refine(spark, raw, store, [d], RunContext())

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sources import fs
-from tidemark.session import new_run_id
+from tidemark.session import new_run_id, work_folder
+from tidemark.sources.tables import read_partitioned
 
 PARTITION = "snapshot_date"
 
@@ -30,13 +31,15 @@ def _as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def write_snapshots(df: DataFrame, path: str, schema: T.StructType) -> set[dt.date]:
+def write_snapshots(
+    df: DataFrame, path: str, schema: T.StructType, rows_per_file: int | None = None
+) -> set[dt.date]:
     """Replace, in the table at ``path``, the partitions of the snapshots that
     have rows in ``df``; return those snapshots.
 
     One distributed write with dynamic partition overwrite; the snapshots come
     from the write's own metrics (bounded by the number of days), without
-    another pass.
+    another pass. ``rows_per_file`` bounds the files, so that many tasks can read one snapshot.
     """
     obs = Observation(f"written-{new_run_id()}")
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema])
@@ -46,12 +49,24 @@ def write_snapshots(df: DataFrame, path: str, schema: T.StructType) -> set[dt.da
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", rows_per_file or 0)
         .partitionBy(PARTITION)
         .parquet(path)
     )
     return set(obs.get.get("dates") or [])
 
 
+def by_snapshot(df: DataFrame, rows_per_file: int = 20_000) -> DataFrame:
+    """A copy of ``df`` partitioned by snapshot, for jobs that take one snapshot after another.
+
+    Each of them then reads its own rows only, with many tasks, instead of searching the whole input.
+    """
+    path = work_folder(df.sparkSession, "by-snapshot")
+    if not write_snapshots(df, path, df.schema, rows_per_file):
+        return df
+    return read_partitioned(df.sparkSession, path, df.schema)
+
+
 def clear_snapshots(spark: SparkSession, path: str, dates: Iterable[dt.date | str], schema: T.StructType) -> None:
     """Empty the partitions of ``dates`` that exist in the table at ``path``.
 
