@@ -4,12 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators.reports import user_daily_listening
 from tidemark.plans import dimension, events
 from tidemark.plans.store import Store
 from tidemark.spec import PLAYS, USERS, drop_table_schema
 from tidemark.streaming.dimension import merge_stream, merge_waiting
+from tidemark.streaming.events import refine_batch
 
 DAYS = [dt.date(2026, 3, 20), dt.date(2026, 3, 21), dt.date(2026, 3, 22)]
 
@@ -95,3 +97,15 @@ def test_backfill_reads_its_input_once(spark, scratch):
     history = dimension.backfill(spark, raw, Store(scratch))
     assert history.count() == 6
     assert read.value == 6
+
+
+def test_streamed_plays_are_parsed_once_and_join_rows_stored_raw(spark, scratch):
+    store = Store(scratch)
+    # A batch as earlier versions stored it.
+    old = drops(spark, "100").withColumn("batch_id", F.lit(0))
+    old.write.partitionBy("batch_id", "snapshot_date").parquet(f"{store.bronze(PLAYS.name)}_batches")
+    new = drops(spark, "250").where("snapshot_date = '2026-03-20'").withColumn("play_id", F.lit("other"))
+    refine_batch(new, 1, store)
+    assert stored(spark, store) == [(DAYS[0], 100), (DAYS[0], 250)]
+    kept = spark.read.parquet(f"{store.bronze(PLAYS.name)}_labelled_batches").collect()
+    assert [(r.play_id, r.ms_played_c) for r in kept] == [("other", 250)]

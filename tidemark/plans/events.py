@@ -76,13 +76,15 @@ def refine(
     dates: Iterable[dt.date | str] | None = None,
     ctx: RunContext | None = None,
     spec: TableSpec = PLAYS,
+    labelled: bool = False,
 ) -> DataFrame:
     """Refine the snapshots ``dates`` of ``raw`` into ``store`` and return Silver.
 
     ``raw`` holds the declared text fields plus ``snapshot_date`` and
     ``source_file``; a table partitioned by ``snapshot_date`` is pruned to the
     processed partitions. ``dates`` defaults to every snapshot present. Users whose
-    data was erased from the store stay out of it.
+    data was erased from the store stay out of it. ``labelled`` rows are typed and
+    labelled already.
     """
     use_utc(spark)
     ctx = ctx or RunContext()
@@ -93,7 +95,7 @@ def refine(
     q_schema, schema = quarantine_schema(spec, CORRUPT_RECORD in raw.columns), event_schema(spec)
     # Two scans: the quarantine pass is a filter without a shuffle, which costs less
     # than keeping the whole labelled feed between the writes.
-    plan = plan_refine(raw, ctx, spec=spec)
+    plan = (plan_labelled if labelled else plan_refine)(raw, ctx, spec=spec)
     kept = write_snapshots(plan.silver, store.silver(spec.name), schema)
     rejected = write_snapshots(plan.quarantine, store.quarantine(spec.name), q_schema)
     # Every processed snapshot has kept or rejected rows, so without explicit

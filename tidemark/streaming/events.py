@@ -5,11 +5,11 @@
   once across restarts.
 * :func:`refine_stream` refines plays as they arrive. A snapshot may arrive
   over several micro-batches, and a later copy of a play can displace the
-  survivor chosen earlier, so each micro-batch first stores its raw rows under
-  its own batch id (replacing them if the batch is re-run after a failure),
-  then re-refines every snapshot it touched from all stored raw rows of that
+  survivor chosen earlier, so each micro-batch first types and labels its rows and
+  stores them under its own batch id (replacing them if the batch is re-run after a
+  failure), then re-refines every snapshot it touched from all stored rows of that
   snapshot and replaces those snapshots' Silver, quarantine and daily-count
-  partitions. The stored raw rows are the de-duplication state; replays and
+  partitions. The stored rows are the de-duplication state; each is parsed once. Replays and
   restarts are idempotent, and the result equals the batch pipeline's.
 """
 
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.quality import validate
 from tidemark.plans import events
 from tidemark.plans.landing import landed_rows
 from tidemark.plans.store import Store
 from tidemark.session import RunContext, use_utc
+from tidemark.sources import fs
 from tidemark.sources.json_lines import DATE_FOLDER
 from tidemark.sources.sinks import overwrite_snapshots
 from tidemark.sources.tables import read_partitioned, snapshots_scan
@@ -78,7 +80,12 @@ def _landed_path(store: Store) -> str:
     return store.bronze(PLAYS.name + "_streamed")
 
 
-def _raw_batches_path(store: Store) -> str:
+def _batches_path(store: Store) -> str:
+    return store.bronze(PLAYS.name + "_labelled_batches")
+
+
+def _unlabelled_path(store: Store) -> str:
+    """Where earlier versions kept the batches, as raw rows; a stream they began carries on from them."""
     return store.bronze(PLAYS.name + "_batches")
 
 
@@ -87,24 +94,24 @@ def refine_batch(batch: DataFrame, batch_id: int, store: Store) -> None:
     spark = batch.sparkSession
     use_utc(spark)
     raw_schema = drop_table_schema(PLAYS)
-    rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in raw_schema]).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")
-    )
+    labelled = validate(batch.select(*[F.col(f.name).cast(f.dataType) for f in raw_schema]), PLAYS)
+    rows = labelled.withColumn("batch_id", F.lit(batch_id).cast("long"))
     seen = Observation(f"batch-{batch_id}-{RunContext().run_id}")
     (
         rows.observe(seen, F.collect_set("snapshot_date").alias("dates"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", "snapshot_date")
-        .parquet(_raw_batches_path(store))
+        .parquet(_batches_path(store))
     )
     touched = sorted(seen.get.get("dates") or [])
     if not touched:
         return
-    stored = spark.read.parquet(_raw_batches_path(store))
-    ctx = RunContext()
-    raw = snapshots_scan(stored.select(*[f.name for f in raw_schema]), touched)
-    silver = events.refine(spark, raw, store, touched, ctx)
+    stored = spark.read.schema(rows.schema).parquet(_batches_path(store)).select(labelled.columns)
+    if fs.exists(spark, _unlabelled_path(store)):
+        earlier = spark.read.parquet(_unlabelled_path(store)).where(F.col("batch_id") != batch_id)
+        stored = stored.unionByName(validate(snapshots_scan(earlier, touched).select(raw_schema.names), PLAYS))
+    silver = events.refine(spark, stored, store, touched, labelled=True)
     per_snapshot = (
         snapshots_scan(silver, touched)
         .groupBy("snapshot_date", "event_date")
