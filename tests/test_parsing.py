@@ -1,9 +1,12 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_bigint, parse_timestamp, utc_date
+from tidemark.operators.quality import validate
+from tidemark.spec import PLAYS, USERS, drop_table_schema
 
 UTC = dt.timezone.utc
 
@@ -65,6 +68,19 @@ def test_parse_timestamp_ignores_session_zone(spark):
     assert row.d == dt.date(2026, 3, 1)
 
 
+def test_text_before_a_line_terminator_keeps_its_offset(spark):
+    df = spark.createDataFrame([("2026-03-01T10:00:00+05:30\x85",)], "t string")
+    assert df.select(parse_timestamp(F.col("t"))).first()[0] == ts(2026, 3, 1, 4, 30)
+
+
+@pytest.mark.parametrize("spec", [PLAYS, USERS], ids=lambda s: s.name)
+def test_validation_is_short_enough_to_be_compiled(spark, capsys, spec):
+    """The JVM interprets methods of more than 8,000 bytes for every row."""
+    validate(spark.createDataFrame([], drop_table_schema(spec)), spec).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000
+
+
 INTEGER_CASES = [
     ("180000", 180000),
     (" 385197 ", 385197),

@@ -5,9 +5,10 @@ bad value is caught by a validation rule instead of failing the job. Both are
 built from JVM-side built-ins (regular expressions, ``try_make_timestamp``,
 ``try_cast``) so they stay inside whole-stage code generation.
 
-Timestamp parsing evaluates its pattern once per value: one projection
-rewrites a matching value into its delimited parts (see
-:func:`timestamp_parts`), and a second builds the instant from those parts.
+Timestamp parsing evaluates its pattern once per value: one projection spells a
+matching value out in full (see :func:`spelled_timestamp`), and a second casts that
+text. Both stay short, because the JVM never compiles a generated method beyond 8,000
+bytes of bytecode and interprets it for every row instead.
 """
 
 from __future__ import annotations
@@ -22,59 +23,43 @@ TIMESTAMP_PATTERN = (
     r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})"
     r"(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\s*$"
 )
-# Each group of the pattern, followed by ';' (no group can contain one).
-_PARTS_TEMPLATE = "$1;$2;$3;$4;$5;$6;$7;$8;"
+# All of its groups in a fixed order; ';' (which no group can contain) ends time and zone, as
+# the pattern leaves a line terminator at the end of the text in place.
+_SPELLED = "$1-$2-$3T$4:$5:$6$7;$8;"
 
 # An optional sign and decimal digits, surrounded by optional white space.
 INTEGER_PATTERN = r"^\s*([+-]?\d+)\s*$"
 
 MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_MINUTE = 60_000_000
 
 
-def timestamp_parts(text: Column) -> Column:
-    """The pattern's eight groups as an array of text ('' where a group is
-    absent), or null when ``text`` does not match.
+def spelled_timestamp(text: Column) -> Column:
+    """``text`` as ``yyyy-M-dTH:m:s[.f];[zone];`` with absent times as 0, or null when it
+    does not match.
 
     The common exact shape ``yyyy-MM-ddTHH:mm:ss`` is recognised without a
-    regular expression, by its digits and separators at their places, and cut
-    with ``substring``; any other text takes one regex match.
+    regular expression, by its digits and separators at their places, and stays
+    as it is; any other text takes one regex match.
     """
     canonical = F.translate(text, "123456789", "000000000") == "0000-00-00T00:00:00"
-    fast = F.array(
-        *[F.substring(text, pos, n) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))],
-        F.lit(""), F.lit(""),
-    )
-    rewritten = F.regexp_replace(text, TIMESTAMP_PATTERN, _PARTS_TEMPLATE)
-    # Text that does not match comes back unchanged; a match always changes it
-    # (the date's dashes are gone).
-    return F.when(canonical, fast).when(rewritten != text, F.split(rewritten, ";"))
-
-
-def timestamp_from_parts(parts: Column) -> Column:
-    """Build a UTC instant from :func:`timestamp_parts`, or null if impossible."""
-
-    def part(i: int) -> Column:
-        return F.get(parts, i)
-
-    def number(i: int, default: str = "0") -> Column:
-        return F.when(part(i) == "", F.lit(default)).otherwise(part(i)).try_cast("int")
-
-    seconds = F.concat(F.when(part(5) == "", F.lit("0")).otherwise(part(5)), part(6))
-    local = F.try_make_timestamp(
-        part(0).try_cast("int"), part(1).try_cast("int"), part(2).try_cast("int"),
-        number(3), number(4), seconds.try_cast("decimal(8,6)"), F.lit("UTC"),
-    )
-    zone = part(7)
+    rewritten = F.regexp_replace(text, TIMESTAMP_PATTERN, _SPELLED)
+    filled = F.replace(F.replace(rewritten, F.lit("T::;"), F.lit("T0:0:0;")), F.lit(":;"), F.lit(":0;"))
+    # Text that does not match comes back unchanged; a match always changes it.
+    return F.when(canonical, text).when(rewritten != text, filled)
+
+
+def timestamp_from_spelled(spelled: Column) -> Column:
+    """Build a UTC instant from :func:`spelled_timestamp`, or null if impossible."""
+    local = _utc_instant(F.substring_index(spelled, ";", 1))
+    zone = F.substring_index(F.substring_index(spelled, ";", 2), ";", -1)
+    # An offset that no clock can have leaves its time, and so the instant, null.
+    offset = F.unix_micros(_utc_instant(F.concat(F.lit("1970-01-01T"), F.substring(zone, 2, 5), F.lit(":0"))))
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    hours, minutes = F.substring(zone, 2, 2).try_cast("int"), F.substring(zone, 5, 2).try_cast("int")
-    # An offset that no clock can have leaves the minutes, and so the instant, null.
-    offset_minutes = F.when(F.length(zone) != 6, F.lit(0)).when(
-        (hours < 24) & (minutes < 60), sign * (hours * 60 + minutes)
-    )
-    instant = F.timestamp_micros(F.unix_micros(local) - offset_minutes.cast("long") * MICROS_PER_MINUTE)
-    # make_timestamp rolls second 60 over into the next minute; the grammar does not.
-    return F.when(parts.isNotNull() & (number(5) < 60), instant)
+    return F.timestamp_micros(F.unix_micros(local) - F.when(F.length(zone) == 6, offset * sign).otherwise(F.lit(0)))
+
+
+def _utc_instant(clock: Column) -> Column:
+    return F.concat(clock, F.lit("Z")).try_cast("timestamp")
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -83,10 +68,10 @@ def parse_timestamp(text: Column) -> Column:
     The value does not depend on the session time zone: a string without an
     offset is read as UTC, and an offset converts to UTC. Impossible dates and
     times (February 30, month 13, hour 25, second 60) give null. For several
-    columns of one DataFrame, build the parts in a projection of their own, so
+    columns of one DataFrame, spell them out in a projection of their own, so
     that the pattern is matched once per value.
     """
-    return timestamp_from_parts(timestamp_parts(text))
+    return timestamp_from_spelled(spelled_timestamp(text))
 
 
 def parse_bigint(text: Column) -> Column:
