@@ -40,3 +40,11 @@ def test_better_copies_replace_earlier_ones(spark, scratch):
     whole = spark.createDataFrame([r for part in ARRIVALS for r in part], drop_table_schema(PLAYS))
     kept = dedup_events(split_valid(validate(whole, PLAYS)), per_snapshot=False)
     assert {r.user_id: r["count"] for r in kept.groupBy("user_id").count().collect()} == {u: t[0] for u, t in totals.items()}
+
+
+def test_memory_does_not_grow_with_the_plays_so_far(spark, scratch):
+    spark.createDataFrame(ARRIVALS[0], drop_table_schema(PLAYS)).write.parquet(f"{scratch}/arrivals")
+    stream = spark.readStream.schema(drop_table_schema(PLAYS)).parquet(f"{scratch}/arrivals")
+    query = keep_survivors(stream, Store(scratch), f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 4 and not query.lastProgress["stateOperators"]
