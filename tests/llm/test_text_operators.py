@@ -6,6 +6,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -191,6 +193,16 @@ def test_tokens_equal_the_library_and_decode_back(documents):
         assert got[i].decoded == (text or "")
 
 
+def test_a_batch_of_long_texts_is_encoded_in_slices():
+    texts = ["word " * 100_000, None, "end"] * 8
+    batch = pa.record_batch({"doc_id": list(range(24)), "text": texts})
+    encoder = bpe.Encoder(VOCABULARY)
+    parts = list(bpe.encode_batches(encoder, [batch]))
+    assert max(pc.sum(pc.binary_length(p["token_ids"])).as_py() for p in parts) < bpe.SLICE
+    whole = pa.Table.from_batches(parts).to_pydict()
+    assert whole == {"doc_id": batch["doc_id"].to_pylist(), "token_ids": encoder.encode_all([t or "" for t in texts])}
+
+
 def test_fragments_join_to_the_whole(documents):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
     order, encoder = random.Random(9), bpe.Encoder(VOCABULARY)

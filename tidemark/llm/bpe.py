@@ -20,6 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from tidemark.llm.buffers import text_slices
+
 #: Characters that count as white space when a text is cut into words.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: The usual split of byte-level vocabularies: contractions, letters, digits, other marks, space.
@@ -208,17 +210,16 @@ class Encoder:
         ]
 
 
-def _slices(texts: list, most: int = 2_000_000) -> Iterator[list]:
-    """The texts in runs of about ``most`` characters, so that memory doesn't follow the batch."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text)
-        if size >= most:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+#: Bytes of text, or of ids, that are worked on at a time.
+SLICE = 1_000_000
+
+
+def encode_batches(encoder: Encoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encode texts slice by slice; each leaves before the next is read, so memory doesn't follow the batch."""
+    for batch in batches:
+        for part in text_slices(batch, most=SLICE):
+            ids = encoder.encode_all([t or "" for t in part.column("text").to_pylist()])
+            yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "token_ids"])
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -230,13 +231,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [x for run in _slices(texts) for x in encoder.encode_all(run)]
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "token_ids"]
-            )
+        return encode_batches(Encoder(shared.value), batches)
 
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -252,13 +247,13 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.tokens.__getitem__
-        for batch in batches:
+        for part in (x for batch in batches for x in text_slices(batch, "token_ids", SLICE)):
             texts = [
                 b"".join(map(token, np.frombuffer(ids or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
-                for ids in batch.column("token_ids").to_pylist()
+                for ids in part.column("token_ids").to_pylist()
             ]
             yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("token_ids"), pa.array(texts, pa.string())],
+                [part.column("doc_id"), part.column("token_ids"), pa.array(texts, pa.string())],
                 names=["doc_id", "token_ids", "decoded"],
             )
 
