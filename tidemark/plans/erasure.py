@@ -111,7 +111,10 @@ def _count(spark: SparkSession, table: PersonalTable, ids: DataFrame, path: str)
 
 
 def _rewrite(spark: SparkSession, table: PersonalTable, ids: DataFrame, found: DataFrame, kept: str) -> None:
-    """Replace the snapshots that hold rows to remove, or the whole table, by what remains."""
+    """Replace the snapshots that hold rows to remove, or the whole table, by what remains.
+
+    What remains is written once and then moved into place.
+    """
     if not table.by_snapshot:
         if fs.list_names(spark, table.path):
             sinks.replace_table(without(table.read(spark), ids, table.subject), table.path, table.schema)
@@ -122,10 +125,12 @@ def _rewrite(spark: SparkSession, table: PersonalTable, ids: DataFrame, found: D
     dates = sorted(r[0] for r in found.select("snapshot_date").distinct().collect())
     if not dates:
         return
-    made = not fs.is_written(spark, kept)
-    if made:
-        remaining = without(snapshots_scan(table.read(spark), dates), ids, table.subject)
-        remaining.write.mode("overwrite").parquet(kept)
-    sinks.overwrite_snapshots(spark.read.schema(table.schema).parquet(kept), table.path, dates, table.schema)
-    if made:
-        fs.delete(spark, kept)
+    before, moved = f"{kept}-before", f"{kept}-moved"
+    if not fs.exists(spark, moved):
+        if not fs.is_written(spark, kept):
+            remaining = without(snapshots_scan(table.read(spark), dates), ids, table.subject)
+            sinks.stage_snapshots(remaining, kept, table.schema)
+        sinks.swap_snapshots(spark, kept, table.path, dates, table.schema, before)
+        fs.write_text(spark, moved, "")
+    # The snapshots set aside hold the erased rows still.
+    spark.createDataFrame([], table.schema).coalesce(1).write.mode("overwrite").parquet(before)

@@ -57,6 +57,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         source.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make ``path`` and the folders above it, where they are missing."""
+    fs, p = _jvm_path(spark, path)
+    fs.mkdirs(p)
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder with all it holds. Callers pass only folders that they made themselves in the same run."""
     fs, p = _jvm_path(spark, path)

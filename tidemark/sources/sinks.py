@@ -92,6 +92,31 @@ def overwrite_snapshots(
     return written
 
 
+def stage_snapshots(df: DataFrame, folder: str, schema: T.StructType) -> None:
+    """Write ``df`` to ``folder``, one partition per snapshot, for :func:`swap_snapshots`."""
+    out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).hint("rebalance", PARTITION)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION).parquet(folder)
+
+
+def swap_snapshots(
+    spark: SparkSession, staged: str, path: str, dates: Iterable[dt.date | str], schema: T.StructType, aside: str
+) -> None:
+    """Move the staged partitions of ``dates`` into the table at ``path`` and its own to ``aside``.
+
+    A snapshot without staged rows is emptied. If a swap stops, the same call finishes it: a
+    snapshot that was set aside and has nothing staged any more is in place already.
+    """
+    fs.make_folder(spark, aside)
+    for d in sorted({_as_date(d) for d in dates}):
+        new, live, old = (f"{p.rstrip('/')}/{PARTITION}={d.isoformat()}" for p in (staged, path, aside))
+        if fs.exists(spark, new):
+            if not fs.exists(spark, old):
+                fs.rename(spark, live, old)
+            fs.rename(spark, new, live)
+        elif not fs.exists(spark, old):
+            clear_snapshots(spark, path, [d], schema)
+
+
 def set_aside_name(path: str, run_id: str) -> str:
     return f"{path.rstrip('/')}.prev-{run_id}"
 
